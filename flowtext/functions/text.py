@@ -109,25 +109,3 @@ def token_pairs(tokens) -> Column:
     return F.zip_with(
         F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.struct(a.alias("first"), b.alias("second"))
     )
-
-
-def term_frequencies(tokens) -> Column:
-    """Array of ``(term, tf)`` structs, one per distinct token of the row.
-
-    Computed inside the row: the tokens are sorted and each run of equal
-    tokens becomes one entry whose count is the run length. This avoids
-    exploding every token and shuffling it by a row key just to count.
-    """
-    s = F.array_sort(_col(tokens))
-    n = F.size(s)
-    ends = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (n > 0) & ((i == n) | (F.try_element_at(s, i) != F.try_element_at(s, i + 1))),
-    )
-    return F.transform(
-        ends,
-        lambda e, j: F.struct(
-            F.element_at(s, e).alias("term"),
-            (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends, j))).cast("bigint").alias("tf"),
-        ),
-    )
