@@ -185,7 +185,7 @@ def naive_bayes_weights(rows: DataFrame, terms: str, smoothing: float = 1.0) ->
     vocab = corpus.vocabulary(counts)
     weights = corpus.idf_weights(vocab, total, POST_MIN_DOC_FREQ)
     v_size = vocab.count()
-    values = corpus.tfidf_long(rows, ["class"], weights)
+    values = corpus.tfidf_long(rows, ["class"], weights, terms=terms)
     s_ct = values.groupBy("class", "term").agg(F.sum("weight").alias("s_ct"))
     s_c = s_ct.groupBy("class").agg(F.sum("s_ct").alias("s_c"))
     n_c = rows.groupBy("class").agg(F.count("*").alias("n_c"))
