@@ -15,22 +15,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for written tables, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """Return the shared folder for written tables, from ``spark.checkpoint.dir``.
+
+    A checkpoint folder set on the SparkContext is accepted as well. Without
+    either, a local-mode session gets one fresh temporary folder for its
+    lifetime; any other master raises, because executors could not see a
+    machine-local folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = root or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "before running jobs that write tables"
             )
-        root = tempfile.mkdtemp(prefix="flowtext-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_FALLBACK.setdefault(id(sc), tempfile.mkdtemp(prefix="flowtext-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
