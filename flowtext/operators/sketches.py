@@ -42,29 +42,53 @@ def _misra_gries(capacity: int):
         out["total"] = 0
         # One extra row carries the task's subtracted amount and item total.
         meta = pd.DataFrame({"item": [None], "count": [0], "decrement": [decrement], "total": [total]})
-        yield pd.concat([out, meta.assign(item="\u0000meta")], ignore_index=True)
+        yield pd.concat([out, meta.assign(item=META_ITEM)], ignore_index=True)
 
     return summarize
 
 
-def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
-    """Items with count >= ``share`` of all rows, as ``(col, estimate)``.
+META_ITEM = "\u0000meta"
 
-    Guarantees: every item with count >= share*W is returned, no item with
-    count < (share - error)*W is, and each estimate lies in
-    [count, count + error*W/2]. Memory per task is ``capacity`` counters.
+
+def task_summaries(df: DataFrame, col: str, error: float) -> DataFrame:
+    """Per-task Misra-Gries summaries ``(item, count, decrement, total)`` of column ``col``.
+
+    Each task keeps at most ``2 / error`` counters. One extra row per task,
+    with item ``META_ITEM``, carries the task's subtracted amount and its
+    number of items. Works on batch and streaming DataFrames alike.
     """
     capacity = int(math.ceil(2.0 / error))
-    summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("item").agg(
+    return df.select(F.col(col).cast("string").alias("item")).mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge summaries (of tasks or of micro-batches) by a grouped sum per item."""
+    return summaries.groupBy("item").agg(
         F.sum("count").alias("count"), F.sum("decrement").alias("decrement"), F.sum("total").alias("total")
     )
-    meta = merged.filter(F.col("item") == "\u0000meta").select("decrement", "total")
-    items = merged.filter(F.col("item") != "\u0000meta").select("item", "count")
-    totals = meta.first()
+
+
+def heavy_hitters_from_summaries(merged: DataFrame, col: str, share: float) -> DataFrame:
+    """Items whose estimate reaches ``share`` of all items, as ``(col, estimate)``.
+
+    The estimate adds the total subtracted amount back to the merged count,
+    so it never undercounts.
+    """
+    totals = merged.filter(F.col("item") == META_ITEM).agg(
+        F.sum("decrement").alias("decrement"), F.sum("total").alias("total")
+    ).first()
     decrement, total = int(totals["decrement"] or 0), int(totals["total"] or 0)
+    items = merged.filter(F.col("item") != META_ITEM)
     return items.select(
         F.col("item").alias(col), (F.col("count") + F.lit(decrement)).cast("bigint").alias("estimate")
     ).filter(F.col("estimate") >= F.lit(share * total))
+
+
+def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
+    """Items with count >= ``share`` of all rows, as ``(col, estimate)``.
+
+    Guarantees: every item with count >= share*W is returned, no item with
+    count < (share - error)*W is, and each estimate lies in
+    [count, count + error*W/2]. Memory per task is ``2 / error`` counters.
+    """
+    return heavy_hitters_from_summaries(merge_summaries(task_summaries(df, col, error)), col, share)

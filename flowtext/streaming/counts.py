@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtext.functions.casts import sentiment_class
 from flowtext.functions.text import ascii_terms, normalize_text, split_words
+from flowtext.operators.sketches import heavy_hitters_from_summaries, merge_summaries, task_summaries
 
 HEADER_TEXT = "clean_text"
 HEADER_CATEGORY = "category"
@@ -40,6 +41,23 @@ def running_word_counts(documents: DataFrame, text: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("occurrences")).orderBy(F.desc("occurrences"))
 
 
+def running_word_summaries(documents: DataFrame, text: str = "value", error: float = 0.0005) -> DataFrame:
+    """Merged Misra-Gries summaries of document words across all micro-batches.
+
+    Each micro-batch is summarised per task with at most ``2 / error``
+    counters, and the summaries are summed per word in the stream's state.
+    Read the final table with :func:`heavy_words_from_summary` to get words
+    and estimates with the same bounds as the batch job.
+    """
+    words = documents.select(F.explode(split_words(normalize_text(text))).alias("word"))
+    return merge_summaries(task_summaries(words, "word", error))
+
+
+def heavy_words_from_summary(merged: DataFrame, share: float = 0.001) -> DataFrame:
+    """``(word, estimate)`` for words reaching ``share`` of all words in the merged summary."""
+    return heavy_hitters_from_summaries(merged, "word", share)
+
+
 def run_complete(aggregate: DataFrame, query_name: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start ``aggregate`` in complete mode into an in-memory table named ``query_name``.
 

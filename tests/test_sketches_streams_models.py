@@ -70,6 +70,28 @@ def test_word_stream_equals_batch(spark):
     assert got == want and want["cat"] == 3 and want[""] == 1 and "__" in want
 
 
+def test_heavy_words_over_a_stream_keep_the_bounds(spark):
+    work = tempfile.mkdtemp(prefix="heavy-stream-test-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    rng = random.Random(5)
+    all_words = []
+    for i in range(12):
+        # Made-up documents for the test: skewed word frequencies.
+        words = [f"w{int(rng.paretovariate(1.2))}" for _ in range(3000)]
+        all_words += words
+        with open(os.path.join(landing, f"d{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write(" ".join(words))
+    stream = sources.stream_text_source(spark, landing, max_files_per_trigger=3)
+    counts.run_complete(counts.running_word_summaries(stream), "heavy_summary_t", os.path.join(work, "cp"))
+    got = {r["word"]: r["estimate"] for r in counts.heavy_words_from_summary(spark.table("heavy_summary_t")).collect()}
+    exact = Counter(all_words)
+    total = len(all_words)
+    assert {w for w, c in exact.items() if c >= 0.001 * total} <= set(got)
+    for w, est in got.items():
+        assert exact[w] >= 0.0005 * total and exact[w] <= est <= exact[w] + 0.0005 * total
+
+
 def test_naive_bayes_closed_form_matches_mllib(spark):
     from flowtext.plans.posts import naive_bayes_weights
 
