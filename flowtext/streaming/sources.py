@@ -34,7 +34,8 @@ def stream_csv_source(spark: SparkSession, path: str, schema: str = POST_LINE_SC
 def stream_text_source(spark: SparkSession, path: str, whole_text: bool = True,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Documents arriving under ``path``: one ``value`` row per file when ``whole_text``."""
-    reader = spark.readStream.option("wholetext", whole_text).option("latestFirst", False)
+    reader = spark.readStream.option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path)
+    # wholetext goes in the call: text() passes its own default otherwise.
+    return reader.text(path, wholetext=whole_text)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,7 +34,6 @@ def test_float_and_time_text(spark):
     ts = spark.createDataFrame([("1772409673",), ("2026-03-02 00:00:00",), ("soon",)], "x string")
     got = [r[0] for r in ts.select(timestamp_from_text(F.col("x")).cast("long")).collect()]
     assert got == [1772409673, 1772409600, None]
-    assert datetime.datetime  # timestamps are compared as epoch seconds above
 
 
 def test_sentiment_class(spark):
@@ -61,6 +58,7 @@ def test_catalog_normalises_and_validates(spark):
 def test_typing_and_rejects(spark):
     cat = _catalog(spark, [(1, "Port", "integer", ""), (2, "Flag", "binary", ""), (3, "Load", "float", ""),
                            (4, "Name", "nominal", "")])
+    # Made-up raw records for the test, with dirty values of the kinds the flow data holds.
     recs = spark.createDataFrame(
         [("0x0c2e", "1", "2.5", " x "), ("-", " ", "n/a", None), ("7", "1", "1e3", "y"), ("-", "0", "3", "z")],
         "_c0 string, _c1 string, _c2 string, _c3 string",

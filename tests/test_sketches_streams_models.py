@@ -10,7 +10,6 @@ from collections import Counter
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from flowtext.operators.sketches import heavy_hitters
 from flowtext.streaming import counts, sources
@@ -58,7 +57,9 @@ def test_word_stream_equals_batch(spark):
     landing = os.path.join(work, "landing")
     os.makedirs(landing)
     # Made-up documents for the test.
-    docs = ["The Cat sat.\n\nOn the  mat!", "", "cat, CAT; dog", "_ __ Ünïcode wörds"]
+    # A zero-byte file carries no record for Spark's whole-text source, so the
+    # blank document holds white space only.
+    docs = ["The Cat sat.\n\nOn the  mat!", " \t", "cat, CAT; dog", "_ __ Ünïcode wörds"]
     for i, d in enumerate(docs):
         with open(os.path.join(landing, f"d{i}.txt"), "w", encoding="utf-8") as fh:
             fh.write(d)
@@ -101,7 +102,7 @@ def test_naive_bayes_closed_form_matches_mllib(spark):
     weights = naive_bayes_weights(df, "bigrams")
     w = {(r["class"], r["term"]): r["log_weight"] for r in weights.collect()}
     priors = {c: w[(c, None)] for c in (-1, 0, 1)}
-    # MLlib on the same TF-IDF vectors (every term here has doc_freq >= 5 except none).
+    # MLlib on the same TF-IDF vectors, built here in plain Python.
     from flowtext.operators import corpus
 
     vocab = [r["term"] for r in corpus.vocabulary(corpus.term_counts(df, terms="bigrams")).orderBy("term_index").collect()]
@@ -118,4 +119,3 @@ def test_naive_bayes_closed_form_matches_mllib(spark):
         assert priors[c] == pytest.approx(model.pi[k], abs=1e-9)
         for j, t in enumerate(vocab):
             assert w[(c, t)] == pytest.approx(model.theta[k, j], abs=1e-9)
-    assert F  # imported for symmetry with other tests

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import functions as F
 
 from flowtext.functions import text as T
 from flowtext.operators import corpus, ranking
@@ -105,4 +104,3 @@ def test_vocabulary_does_not_depend_on_partitioning(spark, sf_small):
     b = corpus.vocabulary(corpus.term_counts(rows)).select("term", "term_index", "occurrences").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert sorted(r["term_index"] for r in a) == list(range(len(a)))
-    assert F  # functions module used by the jobs under test
