@@ -68,6 +68,11 @@ def regex_tokens(text, pattern: str) -> Column:
     )
 
 
+def regex_tokenize(text) -> Column:
+    """Lower-cased ASCII word runs, stop words kept (what ``RegexTokenizer(pattern="\\W")`` yields)."""
+    return regex_tokens(text, ASCII_TERM)
+
+
 def ascii_terms(text, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Feature terms: lower-cased ASCII word runs without stop words."""
     return without_stop_words(regex_tokens(text, ASCII_TERM), stop_words)
@@ -89,6 +94,11 @@ def split_words(normalized) -> Column:
     return F.split(_col(normalized), " ")
 
 
+def explode_words(normalized) -> Column:
+    """One row per word piece of normalised text (a generator for ``select``)."""
+    return F.explode(split_words(normalized))
+
+
 def cloud_tokens(text) -> Column:
     """Word-cloud tokens: trailing "'s" stripped, all-digit tokens dropped (stop words kept)."""
     tokens = F.transform(regex_tokens(text, CLOUD_TOKEN), lambda t: F.regexp_replace(t, "'s$", ""))

@@ -38,6 +38,11 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     return df.filter(F.col(col) == F.lit(value))
 
 
+def filter_predicate(df: DataFrame, predicate: str) -> DataFrame:
+    """Keep rows satisfying an SQL predicate, e.g. ``"category = 1"``."""
+    return df.where(predicate)
+
+
 def recode_values(df: DataFrame, col: str, mapping: dict) -> DataFrame:
     """Exact-match replacement of values in one column; other values and NULL pass."""
     return df.replace(mapping, subset=[col])
@@ -67,9 +72,17 @@ def drop_null_rows(df: DataFrame, subset=None) -> DataFrame:
     return df.dropna(how="any", subset=subset)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of rows equal in all columns (NaN equals NaN, -0.0 equals 0.0)."""
-    return df.dropDuplicates()
+def drop_duplicate_rows(df: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Keep one copy of rows equal in all columns (NaN equals NaN, -0.0 equals 0.0).
+
+    With ``id_col`` the rows are compared without that column and the
+    smallest id of each group is kept, so every surviving row keeps a stable
+    key.
+    """
+    if id_col is None:
+        return df.dropDuplicates()
+    rest = [c for c in df.columns if c != id_col]
+    return df.groupBy(*rest).agg(F.min(id_col).alias(id_col)).select(*df.columns)
 
 
 def repair_flow_labels(df: DataFrame) -> DataFrame:

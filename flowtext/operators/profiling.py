@@ -161,6 +161,18 @@ def top_values(df: DataFrame, col: str, k: int = 20) -> DataFrame:
     )
 
 
+def sort_rows(df: DataFrame, keys) -> DataFrame:
+    """Total ascending order on ``keys`` (strings compare as binary text: '10' < '2')."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.orderBy(*[F.asc(k) for k in keys])
+
+
+def preview_rows(df: DataFrame, order_by, n: int = 20) -> DataFrame:
+    """The first ``n`` rows by ``order_by``; a bounded top-n, deterministic for a total order."""
+    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    return df.orderBy(*order_by).limit(n)
+
+
 def class_share(df: DataFrame, col: str, classes, alias: str = "class") -> DataFrame:
     """Count and percentage per class value, every listed class included.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtext.functions.casts import (
@@ -32,6 +32,9 @@ SPARK_TYPES = {
     "timestamp": "timestamp",
 }
 
+# Narrow variant: 32-bit integers and single-precision floats.
+NARROW_TYPES = {**SPARK_TYPES, "integer": "int", "float": "float"}
+
 
 class CatalogError(ValueError):
     """The data dictionary is inconsistent or does not fit the records."""
@@ -52,6 +55,30 @@ class CatalogField:
         return SPARK_TYPES.get(self.type, "string")
 
 
+def read_catalog_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read a data dictionary kept as CSV with a header (``Name``, ``Type``, ``Description``).
+
+    The file is Latin-1 by default. Header names are matched after trimming
+    and ignoring case (a ``Type `` header with a trailing space is common).
+    Row order is column order, so each row's position is its rank in file
+    order; the dictionary is one row per column and numbering it in one
+    window is cheap.
+    """
+    raw = spark.read.csv(path, header=True, encoding=encoding, inferSchema=False)
+    names = {c.strip().lower(): c for c in raw.columns}
+    missing = [k for k in ("name", "type") if k not in names]
+    if missing:
+        raise CatalogError(f"catalog file lacks the columns {missing}")
+    ordered = raw.withColumn("_order", F.monotonically_increasing_id())
+    desc = F.col(f"`{names['description']}`") if "description" in names else F.lit(None).cast("string")
+    return ordered.select(
+        F.row_number().over(Window.orderBy("_order")).cast("bigint").alias("no"),
+        F.col(f"`{names['name']}`").alias("name"),
+        F.col(f"`{names['type']}`").alias("type"),
+        desc.alias("description"),
+    )
+
+
 def parse_catalog(catalog: DataFrame) -> DataFrame:
     """Normalise the dictionary to ``(position, name, type, recognised)``.
 
@@ -86,14 +113,18 @@ def catalog_fields(catalog: DataFrame) -> list[CatalogField]:
     return [CatalogField(int(r["position"]), r["name"], r["type"] or "") for r in rows]
 
 
-def convert_field(raw: Column, type_word: str) -> Column:
-    """Convert one raw text column by its normalised type word."""
+def convert_field(raw: Column, type_word: str, narrow: bool = False) -> Column:
+    """Convert one raw text column by its normalised type word.
+
+    ``narrow`` gives 32-bit integers and single-precision floats; values
+    outside 32 bits then become NULL.
+    """
     if type_word == "integer":
-        return bigint_from_text(raw)
+        return int_from_text(raw) if narrow else bigint_from_text(raw)
     if type_word == "binary":
         return int_from_text(raw)
     if type_word == "float":
-        return double_from_text(raw)
+        return double_from_text(raw).cast("float") if narrow else double_from_text(raw)
     if type_word == "timestamp":
         return timestamp_from_text(raw)
     return raw
@@ -105,17 +136,17 @@ def _check_width(records: DataFrame, fields: list[CatalogField]) -> None:
         raise CatalogError(f"catalog has {len(fields)} columns but the records have {width}")
 
 
-def type_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def type_records(records: DataFrame, catalog: DataFrame, narrow: bool = False) -> DataFrame:
     """Name and type headerless records by the catalog, by position.
 
     One output row per input row. A value that does not convert becomes NULL.
     A catalog whose length differs from the record width raises
-    :class:`CatalogError`.
+    :class:`CatalogError`. ``narrow`` selects 32-bit integers and floats.
     """
     fields = catalog_fields(catalog)
     _check_width(records, fields)
     return records.select(
-        *[convert_field(F.col(f.raw_column), f.type).alias(f.name) for f in fields]
+        *[convert_field(F.col(f.raw_column), f.type, narrow).alias(f.name) for f in fields]
     )
 
 

@@ -58,9 +58,12 @@ def heavy_words_from_summary(merged: DataFrame, share: float = 0.001) -> DataFra
     return heavy_hitters_from_summaries(merged, "word", share)
 
 
-def run_complete(aggregate: DataFrame, query_name: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_complete(aggregate: DataFrame, query_name: str, checkpoint: str, available_now: bool = True,
+                 sink: str = "memory") -> StreamingQuery:
     """Start ``aggregate`` in complete mode into an in-memory table named ``query_name``.
 
+    ``sink`` may be ``"console"`` to print each complete result instead.
+
     The whole result is re-emitted after every micro-batch. State and
     progress live in ``checkpoint``: restarting with the same checkpoint
     resumes where the last run stopped, without losing or double-counting
@@ -69,7 +72,7 @@ def run_complete(aggregate: DataFrame, query_name: str, checkpoint: str, availab
     """
     writer = (
         aggregate.writeStream.outputMode("complete")
-        .format("memory")
+        .format(sink)
         .queryName(query_name)
         .option("checkpointLocation", checkpoint)
     )

@@ -71,3 +71,16 @@ def test_typing_and_rejects(spark):
     assert rejects == [("Load", "n/a", 1), ("Port", "-", 2), ("Port", "0x0c2e", 1)]
     with pytest.raises(CatalogError):
         type_records(recs.drop("_c3"), cat)
+
+
+def test_catalog_csv_latin1_and_narrow_types(spark, tmp_path):
+    path = tmp_path / "catalog.csv"
+    # Made-up two-column dictionary in Latin-1, with the trailing-space header.
+    path.write_bytes("Name,Type ,Description\nsbytes,Integer,octets\nSload,float,débit\n".encode("latin-1"))
+    cat = __import__("flowtext.sources.catalog", fromlist=["read_catalog_csv"]).read_catalog_csv(spark, str(path))
+    rows = [tuple(r) for r in cat.orderBy("no").collect()]
+    assert rows == [(1, "sbytes", "Integer", "octets"), (2, "Sload", "float", "débit")]
+    recs = spark.createDataFrame([("3000000000", "1.5"), ("7", "2")], "_c0 string, _c1 string")
+    narrow = type_records(recs, cat, narrow=True)
+    assert narrow.dtypes == [("sbytes", "int"), ("Sload", "float")]
+    assert [tuple(r) for r in narrow.collect()] == [(None, 1.5), (7, 2.0)]

@@ -85,3 +85,10 @@ def test_distinct_sources_close_to_exact(spark, sf_small):
     }
     for cat, n in exact.items():
         assert abs(approx[cat] - n) <= max(0.05 * n, 1 if n <= 20 else 0)
+
+
+def test_dedup_with_id_keeps_smallest_id(spark):
+    df = spark.createDataFrame([(3, "a", 1.0), (1, "a", 1.0), (2, "b", None), (5, "b", None)], "id int, k string, v double")
+    kept = sorted(tuple(r) for r in cleaning.drop_duplicate_rows(df, id_col="id").collect())
+    assert kept == [(1, "a", 1.0), (2, "b", None)]
+    assert cleaning.filter_predicate(df, "k = 'a'").count() == 2
