@@ -75,9 +75,14 @@ def llr_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
 
 
 def collocations(rows: DataFrame, tokens: str = "tokens", by: str = "class",
-                 threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
-    """``(class, bigram, count, score)`` for adjacent non-stop pairs scoring above ``threshold``."""
-    unigrams = class_unigram_counts(rows, tokens, by).cache()
+                 threshold: float = COLLOCATION_THRESHOLD, unigrams: DataFrame | None = None) -> DataFrame:
+    """``(class, bigram, count, score)`` for adjacent non-stop pairs scoring above ``threshold``.
+
+    ``unigrams`` may pass already computed :func:`class_unigram_counts` of the
+    same rows, so the text is not tokenised and counted twice.
+    """
+    if unigrams is None:
+        unigrams = class_unigram_counts(rows, tokens, by)
     totals = unigrams.groupBy(by).agg(F.sum("count").alias("_N"))
     pairs = (
         rows.select(by, F.explode(token_pairs(tokens)).alias("p"))

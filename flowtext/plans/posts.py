@@ -123,13 +123,19 @@ def cloud_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_posts(spark, data_dir).select("class", cloud_tokens("clean_text").alias("tokens"))
 
 
+def class_word_counts(rows: DataFrame) -> DataFrame:
+    """Per-class counts of non-stop word-cloud tokens, written once for the jobs that reuse them."""
+    return workspace.materialize(phrases.class_unigram_counts(rows), "class_word_counts")
+
+
 def post_class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = phrases.fold_plurals(phrases.class_unigram_counts(cloud_rows(spark, data_dir)))
+    counts = phrases.fold_plurals(class_word_counts(cloud_rows(spark, data_dir)))
     return phrases.top_terms(counts)
 
 
 def post_class_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return phrases.collocations(cloud_rows(spark, data_dir))
+    rows = cloud_rows(spark, data_dir)
+    return phrases.collocations(rows, unigrams=class_word_counts(rows))
 
 
 def sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +148,9 @@ def sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     is_phrase.
     """
     rows = cloud_rows(spark, data_dir)
-    words = phrases.fold_plurals(phrases.class_unigram_counts(rows))
-    colloc = phrases.collocations(rows)
+    unigrams = class_word_counts(rows)
+    words = phrases.fold_plurals(unigrams)
+    colloc = workspace.materialize(phrases.collocations(rows, unigrams=unigrams), "class_collocations")
     parts = F.split(F.col("bigram"), " ")
     used = colloc.select("class", F.explode(F.array(parts[0], parts[1])).alias("term"), "count")
     used = used.groupBy("class", "term").agg(F.sum("count").alias("_used"))
@@ -179,7 +186,12 @@ def post_bigram_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_weights(rows: DataFrame, terms: str, smoothing: float = 1.0) -> DataFrame:
-    """Naive Bayes log priors and term weights from rows with ``class`` and a term array."""
+    """Naive Bayes log priors and term weights from rows with ``class`` and a term array.
+
+    The (class, terms) rows are written once: they are read for the row
+    count, the vocabulary, the per-class sums and the class sizes.
+    """
+    rows = workspace.materialize(rows.select("class", terms), "bayes_rows")
     total = rows.count()
     counts = corpus.term_counts(rows, terms=terms)
     vocab = corpus.vocabulary(counts)
