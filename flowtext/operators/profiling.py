@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtext.workspace import materialize
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``rows``."""
@@ -85,12 +87,14 @@ def label_correlation(df: DataFrame, cols, label: str, names=None) -> DataFrame:
 def crosstab(df: DataFrame, row: str, col: str, row_type: str | None = None) -> DataFrame:
     """Contingency table in long form, zero cells included: ``(row, col, rows)``.
 
-    Counts are aggregated per pair, then pivoted on ``row`` (expected to have
-    few values, such as a 0/1 label) so absent pairs appear as 0, and unpivoted
+    Counts are aggregated per pair in one pass over ``df`` and the small
+    result is written; it is then pivoted on ``row`` (expected to have few
+    values, such as a 0/1 label) so absent pairs appear as 0, and unpivoted
     back to long form. No cross product of the two value sets is formed.
     """
     row_type = row_type or dict(df.dtypes)[row]
-    counts = df.groupBy(col).pivot(row).count().fillna(0)
+    pairs = materialize(df.groupBy(row, col).agg(F.count("*").alias("_n")), "crosstab_pairs")
+    counts = pairs.groupBy(col).pivot(row).agg(F.sum("_n")).fillna(0)
     value_cols = [c for c in counts.columns if c != col]
     if not value_cols:
         return df.sparkSession.createDataFrame(
@@ -109,12 +113,14 @@ def histogram(df: DataFrame, col: str, bins: int = 100) -> DataFrame:
 
     Bins are half-open except the last, which holds the maximum. A constant
     column is widened by 0.5 on each side. NULL and NaN are skipped. The range
-    is one small aggregate; bin counts are a grouped count joined to the
-    ``bins``-row bin table.
+    is one small aggregate over the written values; bin counts are a grouped
+    count merged with one zero row per bin.
     """
     spark = df.sparkSession
     x = F.col(col).cast("double")
-    values = df.select(x.alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    # The range and the bin counts both read the values; writing the one
+    # column once keeps the input plan from running twice.
+    values = materialize(df.select(x.alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x")), "histogram_values")
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
