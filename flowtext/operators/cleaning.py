@@ -97,17 +97,18 @@ def prepare_flows(typed: DataFrame, also_drop=()) -> DataFrame:
     return repair_flow_labels(drop_columns(typed, [*FLOW_IDENTIFIERS, *also_drop]))
 
 
-def clean_flows(typed: DataFrame, also_drop=()) -> DataFrame:
+def clean_flows(typed: DataFrame, also_drop=(), id_col: str | None = None) -> DataFrame:
     """The distinct, complete, correctly labelled flow table.
 
     Steps, in order: drop identifiers; repair ``attack_cat``; fill missing
     ``attack_cat`` with ``Normal``; keep one copy of equal rows; drop rows with
     NULL or NaN anywhere. The completeness filter only reads grouping columns,
     so Catalyst evaluates it below the de-duplicating aggregate and incomplete
-    rows never reach the shuffle.
+    rows never reach the shuffle. With ``id_col`` (a row key that is not a
+    feature) rows are compared without it and the smallest id is kept.
     """
     prepared = prepare_flows(typed, also_drop)
-    return drop_null_rows(drop_duplicate_rows(prepared))
+    return drop_null_rows(drop_duplicate_rows(prepared, id_col))
 
 
 def copy_groups(prepared: DataFrame) -> DataFrame:
