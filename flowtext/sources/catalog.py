@@ -79,38 +79,42 @@ def read_catalog_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
     )
 
 
-def parse_catalog(catalog: DataFrame) -> DataFrame:
-    """Normalise the dictionary to ``(position, name, type, recognised)``.
-
-    Names are trimmed with their letter case kept; type words are trimmed and
-    lower-cased. Positions must run 1..n without gaps or repeats, otherwise a
-    :class:`CatalogError` is raised instead of returning rows.
-    """
-    parsed = catalog.select(
+def _normalised(catalog: DataFrame) -> DataFrame:
+    return catalog.select(
         F.col("no").cast("bigint").alias("position"),
         F.trim(F.col("name")).alias("name"),
         F.lower(F.trim(F.col("type"))).alias("type"),
     ).withColumn("recognised", F.coalesce(F.col("type").isin(*RECOGNISED_TYPES), F.lit(False)))
-    check = parsed.agg(
-        F.count("*").alias("n"),
-        F.count_distinct("position").alias("distinct"),
-        F.min("position").alias("lo"),
-        F.max("position").alias("hi"),
-        F.count_if(F.col("position").isNull()).alias("missing"),
-    ).first()
-    n = check["n"]
-    if n == 0 or check["missing"] or check["distinct"] != n or check["lo"] != 1 or check["hi"] != n:
+
+
+def _validate_positions(positions: list) -> None:
+    n = len(positions)
+    if n == 0 or any(p is None for p in positions) or sorted(positions) != list(range(1, n + 1)):
+        present = sorted(p for p in positions if p is not None)
         raise CatalogError(
-            f"catalog positions must run 1..n without gaps or repeats; got {n} rows, "
-            f"{check['distinct']} distinct positions from {check['lo']} to {check['hi']}"
+            f"catalog positions must run 1..n without gaps or repeats; got {n} rows with positions "
+            f"{present[:5]}{'...' if len(present) > 5 else ''}"
         )
+
+
+def parse_catalog(catalog: DataFrame) -> DataFrame:
+    """Normalise the dictionary to ``(position, name, type, recognised)``.
+
+    Names are trimmed with their letter case kept; type words are trimmed and
+    lower-cased. Positions must run 1..n without gaps or repeats, otherwise a
+    :class:`CatalogError` is raised instead of returning rows. The dictionary
+    has one row per column, so its positions are checked on the driver.
+    """
+    parsed = _normalised(catalog)
+    _validate_positions([r["position"] for r in parsed.select("position").collect()])
     return parsed
 
 
 def catalog_fields(catalog: DataFrame) -> list[CatalogField]:
     """Validated dictionary as a list of fields in column order (one row per column)."""
-    rows = parse_catalog(catalog).orderBy("position").collect()
-    return [CatalogField(int(r["position"]), r["name"], r["type"] or "") for r in rows]
+    rows = _normalised(catalog).collect()
+    _validate_positions([r["position"] for r in rows])
+    return [CatalogField(int(r["position"]), r["name"], r["type"] or "") for r in sorted(rows, key=lambda r: r["position"])]
 
 
 def convert_field(raw: Column, type_word: str, narrow: bool = False) -> Column:
