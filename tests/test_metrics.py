@@ -41,6 +41,10 @@ def test_auc_matches_mllib_and_binned_is_close(spark):
     assert exact == pytest.approx(mllib, abs=1e-9)
     binned = metrics.area_under_roc_binned(df, ["model"], "label", "s").first()["auc"]
     assert abs(binned - exact) <= 0.01
+    # Rows without a score are left out of both areas.
+    with_missing = df.unionByName(spark.createDataFrame([("m", 1, None, None), ("m", 0, float("nan"), None)], df.schema))
+    assert metrics.area_under_roc(with_missing, ["model"], "label", "s").first()["auc"] == pytest.approx(exact)
+    assert metrics.area_under_roc_binned(with_missing, ["model"], "label", "s").first()["auc"] == pytest.approx(binned)
     curve = metrics.roc_curve(df, ["model"], "label", "s", buckets=4).orderBy("threshold", ascending=False).collect()
     area, fpr0, tpr0 = 0.0, 0.0, 0.0
     for r in curve:
@@ -58,3 +62,16 @@ def test_silhouette_example_and_edges(spark):
     assert r["points"] == 5 and r["silhouette"] == pytest.approx(0.748488, abs=1e-6)
     single = spark.createDataFrame([(0, [0.0]), (0, [1.0])], "c int, v array<double>")
     assert metrics.silhouette(single, "c", "v").first()["silhouette"] is None
+
+
+def test_binned_auc_close_to_exact_on_odd_scores(spark, odd_dir):
+    from flowtext.plans import scores
+
+    exact = {(r["model"], r["split"]): r["auc_probability"] for r in scores.model_auc(spark, odd_dir).collect()}
+    binned = {(r["model"], r["split"]): r["auc"] for r in scores.model_auc_binned(spark, odd_dir).collect()}
+    assert set(exact) == set(binned)
+    for key, value in exact.items():
+        if value is None:
+            assert binned[key] is None
+        else:
+            assert abs(binned[key] - value) <= 0.01
