@@ -232,3 +232,37 @@ SELECT service, count(*) AS flows, count(*) FILTER (WHERE Label = 1) AS attacks,
        count(*) FILTER (WHERE Label = 1) / count(*) AS attack_share
 FROM ({CLEAN_FLOWS_SQL}) GROUP BY service
 """
+
+
+def _timestamp(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({x}), '[0-9]+') THEN to_timestamp(TRY_CAST(trim({x}) AS BIGINT)) "
+        f"ELSE TRY_CAST(trim({x}) AS TIMESTAMPTZ) END"
+    )
+
+
+# Non-nominal dictionary columns as (name, raw column, conversion), in dictionary order.
+_CONVERTED_COLUMNS = [
+    ("sport", "_c1", _bigint), ("dsport", "_c3", _bigint), ("dur", "_c6", _double),
+    ("sbytes", "_c7", _bigint), ("dbytes", "_c8", _bigint), ("sttl", "_c9", _bigint),
+    ("dttl", "_c10", _bigint), ("sloss", "_c11", _bigint), ("dloss", "_c12", _bigint),
+    ("Sload", "_c14", _double), ("Dload", "_c15", _double), ("Spkts", "_c16", _bigint),
+    ("Dpkts", "_c17", _bigint), ("swin", "_c18", _bigint), ("dwin", "_c19", _bigint),
+    ("stcpb", "_c20", _bigint), ("dtcpb", "_c21", _bigint), ("smeansz", "_c22", _bigint),
+    ("dmeansz", "_c23", _bigint), ("trans_depth", "_c24", _bigint), ("res_bdy_len", "_c25", _bigint),
+    ("Sjit", "_c26", _double), ("Djit", "_c27", _double), ("Stime", "_c28", _timestamp),
+    ("Ltime", "_c29", _timestamp), ("Sintpkt", "_c30", _double), ("Dintpkt", "_c31", _double),
+    ("tcprtt", "_c32", _double), ("synack", "_c33", _double), ("ackdat", "_c34", _double),
+    ("is_sm_ips_ports", "_c35", _int), ("ct_state_ttl", "_c36", _bigint),
+    ("ct_flw_http_mthd", "_c37", _bigint), ("is_ftp_login", "_c38", _int), ("ct_ftp_cmd", "_c39", _bigint),
+    ("ct_srv_src", "_c40", _bigint), ("ct_srv_dst", "_c41", _bigint), ("ct_dst_ltm", "_c42", _bigint),
+    ("ct_src_ltm", "_c43", _bigint), ("ct_src_dport_ltm", "_c44", _bigint),
+    ("ct_dst_sport_ltm", "_c45", _bigint), ("ct_dst_src_ltm", "_c46", _bigint), ("Label", "_c48", _int),
+]
+
+# Every unconvertible raw value per column, with how many records hold it.
+FLOW_TYPE_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, {raw} AS raw_value, count(*) AS rows FROM flow_records "
+    f"WHERE {raw} IS NOT NULL AND trim({raw}) <> '' AND ({convert(raw)}) IS NULL GROUP BY {raw}"
+    for name, raw, convert in _CONVERTED_COLUMNS
+)

@@ -27,6 +27,7 @@ ORACLE_JOBS = [
     ("top_protocols", flow_sql.TOP_PROTOCOLS_SQL),
     ("attack_rate_by_service", flow_sql.ATTACK_RATE_BY_SERVICE_SQL),
     ("flow_clean", flow_sql.CLEAN_FLOWS_SQL),
+    ("flow_type_rejects", flow_sql.FLOW_TYPE_REJECTS_SQL),
 ]
 
 
@@ -35,7 +36,10 @@ def test_flow_job_matches_sql(spark, sf_small, name, sql):
     assert_same(getattr(flows, name)(spark, sf_small), sf_small, sql)
 
 
-@pytest.mark.parametrize("name,sql", ORACLE_JOBS[:6], ids=[n for n, _ in ORACLE_JOBS[:6]])
+ODD_JOBS = ORACLE_JOBS[:6] + ORACLE_JOBS[-1:]
+
+
+@pytest.mark.parametrize("name,sql", ODD_JOBS, ids=[n for n, _ in ODD_JOBS])
 def test_flow_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same(getattr(flows, name)(spark, odd_dir), odd_dir, sql)
 

@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from pyspark.ml.feature import StopWordsRemover
 
 from flowtext.functions import text as T
@@ -53,7 +55,9 @@ def _cloud_tokens(text: str) -> list[str]:
     return [t for t in tokens if t and not t.isdecimal()]
 
 
-def test_top_terms_and_collocations_match_brute_force(spark, sf_small):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_top_terms_and_collocations_match_brute_force(spark, request, which):
+    sf_small = request.getfixturevalue(which)
     stop = set(T.ENGLISH_STOP_WORDS)
     rows = [(r["class"], r["clean_text"]) for r in posts.valid_posts(spark, sf_small).collect()]
     per_class: dict[int, Counter] = {}
@@ -104,3 +108,19 @@ def test_vocabulary_does_not_depend_on_partitioning(spark, sf_small):
     b = corpus.vocabulary(corpus.term_counts(rows)).select("term", "term_index", "occurrences").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert sorted(r["term_index"] for r in a) == list(range(len(a)))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_approximate_text_jobs_against_exact_counts(spark, request, which):
+    from flowtext.plans import documents
+
+    data = request.getfixturevalue(which)
+    exact_terms = posts.post_term_counts(spark, data).count()
+    approx_terms = posts.approx_post_vocabulary_size(spark, data).first()["terms"]
+    assert abs(approx_terms - exact_terms) <= (0 if exact_terms < 100 else 0.03 * exact_terms)
+    counts = {r["word"]: r["occurrences"] for r in documents.document_word_counts(spark, data).collect()}
+    total = sum(counts.values())
+    heavy = {r["word"]: r["estimate"] for r in documents.approx_document_heavy_words(spark, data).collect()}
+    assert {w for w, c in counts.items() if c >= 0.001 * total} <= set(heavy)
+    for w, est in heavy.items():
+        assert counts[w] >= 0.0005 * total and counts[w] <= est <= counts[w] + 0.0005 * total
