@@ -9,7 +9,7 @@ from flowtext.operators import cleaning
 from flowtext.plans import flow_sql, flows
 from tests.conftest import assert_same
 
-ORACLE_JOBS = [
+SQL_CHECKED_JOBS = [
     ("attack_category_counts", flow_sql.ATTACK_CATEGORY_COUNTS_SQL),
     ("flow_cleaning_audit", flow_sql.FLOW_CLEANING_AUDIT_SQL),
     ("flow_collapsed_duplicates", flow_sql.FLOW_COLLAPSED_DUPLICATES_SQL),
@@ -31,12 +31,12 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name,sql", ORACLE_JOBS, ids=[n for n, _ in ORACLE_JOBS])
+@pytest.mark.parametrize("name,sql", SQL_CHECKED_JOBS, ids=[n for n, _ in SQL_CHECKED_JOBS])
 def test_flow_job_matches_sql(spark, sf_small, name, sql):
     assert_same(getattr(flows, name)(spark, sf_small), sf_small, sql)
 
 
-ODD_JOBS = ORACLE_JOBS[:6] + ORACLE_JOBS[-1:]
+ODD_JOBS = SQL_CHECKED_JOBS[:6] + SQL_CHECKED_JOBS[-1:]
 
 
 @pytest.mark.parametrize("name,sql", ODD_JOBS, ids=[n for n, _ in ODD_JOBS])

@@ -49,7 +49,7 @@ def test_capped_ranking_breaks_ties_by_key(spark):
 
 
 def _cloud_tokens(text: str) -> list[str]:
-    # Python reference of the word-cloud tokeniser on the same rules.
+    # Plain-Python version of the word-cloud tokeniser, on the same rules.
     tokens = re.findall(r"[^\W][\w']*", text.lower())
     tokens = [t[:-2] if t.endswith("'s") else t for t in tokens]
     return [t for t in tokens if t and not t.isdecimal()]
