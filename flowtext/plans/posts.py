@@ -285,3 +285,57 @@ WITH t AS (SELECT clean_text, category, unnest(terms) AS term FROM ({_TERMS_SQL}
 SELECT f.clean_text, f.category, f.term, f.tf, f.tf * w.idf AS weight
 FROM f JOIN ({POST_IDF_WEIGHTS_SQL}) w USING (term)
 """
+
+# Word-cloud tokens of validly labelled posts: lower-cased runs of a word character followed by word
+# characters or apostrophes, trailing "'s" stripped, all-digit tokens dropped.
+_CLOUD_TOKENS_SQL = f"""
+SELECT class,
+       list_filter(list_transform(regexp_extract_all(lower(clean_text), '[\\pL\\pN_][\\pL\\pN_'']*'),
+                                  lambda t: regexp_replace(t, '''s$', '')),
+                   lambda t: t <> '' AND NOT regexp_full_match(t, '\\p{{Nd}}+')) AS toks
+FROM (SELECT {_CLASS_SQL} AS class, clean_text FROM ({POST_CLEAN_SQL}))
+WHERE class IS NOT NULL
+"""
+
+_CLASS_WORDS_SQL = f"""
+SELECT class, w AS term, count(*) AS n
+FROM (SELECT class, unnest(toks) AS w FROM ({_CLOUD_TOKENS_SQL}))
+WHERE NOT list_contains({_STOP_LIST_SQL}, w)
+GROUP BY ALL
+"""
+
+POST_CLASS_TOP_TERMS_SQL = f"""
+WITH w AS ({_CLASS_WORDS_SQL}),
+     f AS (SELECT w.class, coalesce(b.term, w.term) AS term, w.n
+           FROM w LEFT JOIN w b ON b.class = w.class AND w.term LIKE '%s' AND w.term NOT LIKE '%ss'
+                               AND length(w.term) > 1 AND b.term = left(w.term, length(w.term) - 1)),
+     g AS (SELECT class, term, sum(n) AS count FROM f GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY class ORDER BY count DESC, term COLLATE "C") AS rank FROM g)
+SELECT class, term, count, CAST(rank AS INTEGER) AS rank,
+       count / max(count) OVER (PARTITION BY class) AS weight
+FROM r WHERE rank <= 200
+"""
+
+POST_CLASS_COLLOCATIONS_SQL = f"""
+WITH u AS ({_CLASS_WORDS_SQL}),
+     tot AS (SELECT class, sum(n) AS N FROM u GROUP BY class),
+     pr AS (SELECT class, unnest(list_transform(range(1, len(toks)), lambda i: [toks[i], toks[i + 1]])) AS p
+            FROM ({_CLOUD_TOKENS_SQL}) WHERE len(toks) >= 2),
+     b AS (SELECT class, p[1] AS w1, p[2] AS w2, count(*) AS c12 FROM pr
+           WHERE NOT list_contains({_STOP_LIST_SQL}, p[1]) AND NOT list_contains({_STOP_LIST_SQL}, p[2])
+           GROUP BY ALL),
+     j AS (SELECT b.class, b.w1, b.w2, CAST(b.c12 AS DOUBLE) AS c12, CAST(u1.n AS DOUBLE) AS c1,
+                  CAST(u2.n AS DOUBLE) AS c2, CAST(tot.N AS DOUBLE) AS N
+           FROM b JOIN u u1 ON u1.class = b.class AND u1.term = b.w1
+                  JOIN u u2 ON u2.class = b.class AND u2.term = b.w2
+                  JOIN tot ON tot.class = b.class),
+     s AS (SELECT class, w1 || ' ' || w2 AS bigram, CAST(c12 AS BIGINT) AS count,
+                  CASE WHEN c1 = N OR c2 = N THEN 0.0 ELSE -2 * (
+                    (c12 * ln(greatest(c2 / N, 1e-10)) + (c1 - c12) * ln(greatest(1 - c2 / N, 1e-10)))
+                  + ((c2 - c12) * ln(greatest(c2 / N, 1e-10)) + ((N - c1) - (c2 - c12)) * ln(greatest(1 - c2 / N, 1e-10)))
+                  - (c12 * ln(greatest(c12 / c1, 1e-10)) + (c1 - c12) * ln(greatest(1 - c12 / c1, 1e-10)))
+                  - ((c2 - c12) * ln(greatest((c2 - c12) / (N - c1), 1e-10))
+                     + ((N - c1) - (c2 - c12)) * ln(greatest(1 - (c2 - c12) / (N - c1), 1e-10)))) END AS score
+           FROM j)
+SELECT class, bigram, count, score FROM s WHERE score > 30
+"""

@@ -124,3 +124,24 @@ def test_approximate_text_jobs_against_exact_counts(spark, request, which):
     assert {w for w, c in counts.items() if c >= 0.001 * total} <= set(heavy)
     for w, est in heavy.items():
         assert counts[w] >= 0.0005 * total and counts[w] <= est <= counts[w] + 0.0005 * total
+
+
+POST_SQL_JOBS = [
+    ("post_clean", posts.POST_CLEAN_SQL),
+    ("post_label_rejects", posts.POST_LABEL_REJECTS_SQL),
+    ("post_class_shares", posts.POST_CLASS_SHARES_SQL),
+    ("post_term_counts", posts.POST_TERM_COUNTS_SQL),
+    ("post_bigram_counts", posts.POST_BIGRAM_COUNTS_SQL),
+    ("post_vocabulary", posts.POST_VOCABULARY_SQL),
+    ("post_idf_weights", posts.POST_IDF_WEIGHTS_SQL),
+    ("post_tfidf_vectors", posts.POST_TFIDF_VECTORS_SQL),
+    ("post_class_top_terms", posts.POST_CLASS_TOP_TERMS_SQL),
+    ("post_class_collocations", posts.POST_CLASS_COLLOCATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", POST_SQL_JOBS, ids=[n for n, _ in POST_SQL_JOBS])
+def test_post_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
+    from tests.conftest import assert_same
+
+    assert_same(getattr(posts, name)(spark, odd_dir), odd_dir, sql)
