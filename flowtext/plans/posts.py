@@ -339,3 +339,27 @@ WITH u AS ({_CLASS_WORDS_SQL}),
            FROM j)
 SELECT class, bigram, count, score FROM s WHERE score > 30
 """
+
+POST_BIGRAM_NAIVE_BAYES_SQL = f"""
+WITH t AS (SELECT *, {_CLASS_SQL} AS class FROM ({_TERMS_SQL})),
+     b AS (SELECT class, clean_text, category,
+                  list_transform(range(1, len(terms)), lambda i: terms[i] || ' ' || terms[i + 1]) AS bigrams
+           FROM t WHERE class IS NOT NULL),
+     n AS (SELECT count(*) AS n FROM b),
+     x AS (SELECT class, clean_text, category, unnest(bigrams) AS bg FROM b),
+     occ AS (SELECT bg, count(*) AS occ, count(DISTINCT (clean_text, category)) AS df FROM x GROUP BY bg),
+     voc AS (SELECT bg, df FROM occ QUALIFY row_number() OVER (ORDER BY occ DESC, bg COLLATE "C") <= 262144),
+     idf AS (SELECT bg, CASE WHEN df >= 5 THEN ln((n.n + 1.0) / (df + 1.0)) ELSE 0.0 END AS idf FROM voc, n),
+     tf AS (SELECT class, clean_text, category, bg, count(*) AS tf FROM x GROUP BY ALL),
+     sct AS (SELECT class, bg, sum(tf * idf) AS s FROM tf JOIN idf USING (bg) GROUP BY ALL),
+     sc AS (SELECT class, sum(s) AS sc FROM sct GROUP BY class),
+     cls AS (SELECT class, count(*) AS nc FROM b GROUP BY class),
+     vsize AS (SELECT count(*) AS v FROM voc)
+SELECT g.class, g.bg AS term,
+       ln((coalesce(sct.s, 0) + 1.0) / (coalesce(sc.sc, 0) + vsize.v)) AS log_weight
+FROM (SELECT cls.class, voc.bg FROM cls CROSS JOIN voc) g
+     LEFT JOIN sct ON sct.class = g.class AND sct.bg = g.bg
+     LEFT JOIN sc ON sc.class = g.class, vsize
+UNION ALL
+SELECT class, NULL, ln((nc + 1.0) / ((SELECT n FROM n) + (SELECT count(*) FROM cls))) FROM cls
+"""

@@ -137,6 +137,7 @@ POST_SQL_JOBS = [
     ("post_tfidf_vectors", posts.POST_TFIDF_VECTORS_SQL),
     ("post_class_top_terms", posts.POST_CLASS_TOP_TERMS_SQL),
     ("post_class_collocations", posts.POST_CLASS_COLLOCATIONS_SQL),
+    ("post_bigram_naive_bayes", posts.POST_BIGRAM_NAIVE_BAYES_SQL),
 ]
 
 
