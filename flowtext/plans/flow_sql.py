@@ -266,3 +266,44 @@ FLOW_TYPE_REJECTS_SQL = "\nUNION ALL\n".join(
     f"WHERE {raw} IS NOT NULL AND trim({raw}) <> '' AND ({convert(raw)}) IS NULL GROUP BY {raw}"
     for name, raw, convert in _CONVERTED_COLUMNS
 )
+
+FLOW_CATALOG_PARSE_SQL = """
+SELECT CAST(no AS BIGINT) AS position, trim(name) AS name, lower(trim(type)) AS type,
+       coalesce(lower(trim(type)) IN ('nominal', 'integer', 'float', 'binary', 'timestamp'), false) AS recognised
+FROM flow_catalog
+"""
+
+
+def _naive_timestamp(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({x}), '[0-9]+') "
+        f"THEN make_timestamp(TRY_CAST(trim({x}) AS BIGINT) * 1000000) "
+        f"ELSE TRY_CAST(trim({x}) AS TIMESTAMP) END"
+    )
+
+
+_NOMINAL_COLUMNS = {"srcip": "_c0", "dstip": "_c2", "proto": "_c4", "state": "_c5", "service": "_c13",
+                    "attack_cat": "_c47"}
+
+
+def _typed_select() -> str:
+    converted = {name: (raw, conv) for name, raw, conv in _CONVERTED_COLUMNS}
+    order = ["srcip", "sport", "dstip", "dsport", "proto", "state", "dur", "sbytes", "dbytes", "sttl", "dttl",
+             "sloss", "dloss", "service", "Sload", "Dload", "Spkts", "Dpkts", "swin", "dwin", "stcpb", "dtcpb",
+             "smeansz", "dmeansz", "trans_depth", "res_bdy_len", "Sjit", "Djit", "Stime", "Ltime", "Sintpkt",
+             "Dintpkt", "tcprtt", "synack", "ackdat", "is_sm_ips_ports", "ct_state_ttl", "ct_flw_http_mthd",
+             "is_ftp_login", "ct_ftp_cmd", "ct_srv_src", "ct_srv_dst", "ct_dst_ltm", "ct_src_ltm",
+             "ct_src_dport_ltm", "ct_dst_sport_ltm", "ct_dst_src_ltm", "attack_cat", "Label"]
+    parts = []
+    for name in order:
+        if name in _NOMINAL_COLUMNS:
+            parts.append(f"{_NOMINAL_COLUMNS[name]} AS {name}")
+        else:
+            raw, conv = converted[name]
+            expr = _naive_timestamp(raw) if conv is _timestamp else conv(raw)
+            parts.append(f"{expr} AS {name}")
+    return "SELECT " + ",\n  ".join(parts) + "\nFROM flow_records"
+
+
+# The whole typed flow table, one row per record.
+FLOW_LOAD_TYPED_SQL = _typed_select()

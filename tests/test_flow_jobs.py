@@ -27,6 +27,8 @@ SQL_CHECKED_JOBS = [
     ("top_protocols", flow_sql.TOP_PROTOCOLS_SQL),
     ("attack_rate_by_service", flow_sql.ATTACK_RATE_BY_SERVICE_SQL),
     ("flow_clean", flow_sql.CLEAN_FLOWS_SQL),
+    ("flow_catalog_parse", flow_sql.FLOW_CATALOG_PARSE_SQL),
+    ("flow_load_typed", flow_sql.FLOW_LOAD_TYPED_SQL),
     ("flow_type_rejects", flow_sql.FLOW_TYPE_REJECTS_SQL),
 ]
 
