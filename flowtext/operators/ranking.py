@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtext.operators.metrics import counts_below
+
+# Above this many rows tied at the cut-off, the first ones by key are found
+# with range-partitioned prefix counts instead of a top-k merge.
+TIE_TOP_K_LIMIT = 1_000_000
+
 
 def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_col: str = "index") -> DataFrame:
     """Rank rows by falling ``count_col``, ties by ``key`` ascending, and keep the first ``cap``.
@@ -18,8 +24,10 @@ def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_
     histogram of count values (one row per distinct count, which is small for
     frequency tables: at most about the square root of twice the total).
     Rows strictly above the cut-off are all kept; among rows tied at the
-    cut-off only the first ones by key are taken with a bounded top-k. Only
-    the at most ``cap`` kept rows are numbered in a single window.
+    cut-off only the first ones by key are taken: with a bounded top-k when
+    the tie is small, otherwise by counting, per row, the tied rows with a
+    smaller key over range-partitioned buckets (keys are unique). Only the at
+    most ``cap`` kept rows are numbered in a single window.
     """
     hist = counts.groupBy(count_col).agg(F.count("*").alias("_n"))
     running = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -30,10 +38,15 @@ def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_
         kept = counts
     else:
         threshold = cut[0][count_col]
-        above = cut[0]["_at_or_above"] - cut[0]["_n"]
-        kept = counts.filter(F.col(count_col) > threshold).unionByName(
-            counts.filter(F.col(count_col) == threshold).orderBy(F.asc(key)).limit(cap - above)
-        )
+        tied = cut[0]["_n"]
+        above = cut[0]["_at_or_above"] - tied
+        at_cut = counts.filter(F.col(count_col) == threshold)
+        if tied <= TIE_TOP_K_LIMIT:
+            first_tied = at_cut.orderBy(F.asc(key)).limit(cap - above)
+        else:
+            ranked = counts_below(at_cut.withColumn("_one", F.lit(1)), [], key, ["_one"])
+            first_tied = ranked.filter(F.col("_one_below") < cap - above).select(*counts.columns)
+        kept = counts.filter(F.col(count_col) > threshold).unionByName(first_tied)
     return kept.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
 
 

@@ -48,6 +48,16 @@ def test_capped_ranking_breaks_ties_by_key(spark):
         assert got == [(t, i) for i, (t, _) in enumerate(want)]
 
 
+def test_capped_ranking_with_a_large_tie_uses_prefix_counts(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TIE_TOP_K_LIMIT", 3)
+    rows = [(f"t{i:02d}", c) for i, c in enumerate([5, 1, 1, 1, 1, 1, 1, 9, 1, 2])]
+    df = spark.createDataFrame(rows, "term string, occurrences bigint")
+    for cap in (3, 5, 9):
+        got = [(r["term"], r["index"]) for r in ranking.capped_ranking(df, "term", "occurrences", cap).orderBy("index").collect()]
+        want = sorted(rows, key=lambda r: (-r[1], r[0]))[:cap]
+        assert got == [(t, i) for i, (t, _) in enumerate(want)]
+
+
 def _cloud_tokens(text: str) -> list[str]:
     # Plain-Python version of the word-cloud tokeniser, on the same rules.
     tokens = re.findall(r"[^\W][\w']*", text.lower())
