@@ -124,6 +124,6 @@ def copy_groups(prepared: DataFrame) -> DataFrame:
     )
 
 
-def post_like_clean(df: DataFrame, cols) -> DataFrame:
+def drop_incomplete_and_repeated(df: DataFrame, cols) -> DataFrame:
     """Drop rows with NULL in any of ``cols``, then keep one copy of equal rows."""
     return df.select(*cols).dropna(how="any").dropDuplicates()

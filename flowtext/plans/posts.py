@@ -15,7 +15,7 @@ from flowtext.functions.casts import sentiment_class
 from flowtext.functions.hashing import hash_split_label
 from flowtext.functions.text import ascii_terms, bigrams, cloud_tokens
 from flowtext.operators import corpus, phrases, profiling
-from flowtext.operators.cleaning import post_like_clean
+from flowtext.operators.cleaning import drop_incomplete_and_repeated
 from flowtext.sources.tables import read_table
 
 POST_COLUMNS = ["clean_text", "category"]
@@ -27,7 +27,7 @@ POST_TRAIN_FRACTION = 0.8
 
 def cleaned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts without NULL text or category, one copy of each (text, category) pair."""
-    return post_like_clean(read_table(spark, data_dir, "posts"), POST_COLUMNS)
+    return drop_incomplete_and_repeated(read_table(spark, data_dir, "posts"), POST_COLUMNS)
 
 
 def with_class(posts: DataFrame) -> DataFrame:
