@@ -98,3 +98,32 @@ def test_dedup_with_id_keeps_smallest_id(spark):
     kept = sorted(tuple(r) for r in cleaning.drop_duplicate_rows(df, id_col="id").collect())
     assert kept == [(1, "a", 1.0), (2, "b", None)]
     assert cleaning.filter_predicate(df, "k = 'a'").count() == 2
+
+
+def test_profile_sections_agree(spark, sf_small):
+    rows = flows.flow_profile(spark, sf_small).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["section"], []).append(r)
+    clean_rows = [r["value"] for r in by["counts"] if r["metric"] == "clean_rows"][0]
+    assert sum(r["value"] for r in by["attack_category"]) == clean_rows
+    assert sum(r["value"] for r in by["duration_histogram"] if r["metric"] == "rows") == clean_rows
+    assert sum(r["value"] for r in by["label_service_crosstab"]) == clean_rows
+    assert {r["key"] for r in by["summary"]} == {"sbytes", "dbytes", "sload", "dload", "sloss", "dloss"}
+
+
+def test_source_flags_count_every_record(spark, sf_small):
+    from flowtext.operators.models import numeric_columns
+    from flowtext.plans import flow_models
+
+    got = {r["srcip"]: r for r in flow_models.source_attack_flags(spark, sf_small).collect()}
+    records = flows.labelled_flows(spark, sf_small)
+    features = numeric_columns(flows.cleaned_flows(spark, sf_small), exclude=["Label"])
+    want = {
+        r["srcip"]: (r["flows"], r["unscored"])
+        for r in records.groupBy("srcip").agg(
+            F.count("*").alias("flows"), F.count_if(cleaning.incomplete(records, features)).alias("unscored")
+        ).collect()
+    }
+    assert {k: (v["flows"], v["unscored"]) for k, v in got.items()} == want
+    assert all(v["flagged"] + v["unscored"] <= v["flows"] for v in got.values())

@@ -119,3 +119,17 @@ def test_naive_bayes_closed_form_matches_mllib(spark):
         assert priors[c] == pytest.approx(model.pi[k], abs=1e-9)
         for j, t in enumerate(vocab):
             assert w[(c, t)] == pytest.approx(model.theta[k, j], abs=1e-9)
+
+
+def test_class_term_stream_equals_batch(spark):
+    work = tempfile.mkdtemp(prefix="term-stream-test-")
+    landing = os.path.join(work, "landing")
+    # Made-up post lines for the test: a header, invalid labels and a line without text.
+    _write_csv(landing, "a.csv", ["clean_text,category", "good good day,1", "bad day,-1", "meh day,neutral"])
+    _write_csv(landing, "b.csv", ["fine day, 0", ",1", "good,1.0", "Good Times,1"])
+    stream = sources.stream_csv_source(spark, landing, max_files_per_trigger=1)
+    counts.run_complete(counts.running_class_term_counts(stream), "class_terms_t", os.path.join(work, "cp"))
+    got = {(r["class"], r["term"]): r["occurrences"] for r in spark.table("class_terms_t").collect()}
+    assert got == {
+        (1, "good"): 4, (1, "day"): 1, (1, "times"): 1, (-1, "bad"): 1, (-1, "day"): 1, (0, "fine"): 1, (0, "day"): 1,
+    }
