@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtext.functions.text import is_stop_word, token_pairs
+from flowtext.functions.text import cloud_tokens, is_stop_word, token_pairs
 from flowtext.operators.ranking import top_k_per_group
 
 COLLOCATION_THRESHOLD = 30.0
@@ -107,3 +107,22 @@ def collocations(rows: DataFrame, tokens: str = "tokens", by: str = "class",
         llr_score(c12, c1, c2, n).alias("score"),
     )
     return scored.filter(F.col("score") > threshold)
+
+
+def class_term_frequencies(df: DataFrame, text: str, by: str, k: int = TOP_TERMS) -> DataFrame:
+    """The table behind a word cloud: the ``k`` most frequent terms per value of ``by``.
+
+    Word-cloud tokens of ``text`` without stop words, plurals folded into
+    their singular, ranked by count with ties by term; weight is relative to
+    the top term of the class.
+    """
+    rows = df.select(F.col(by).alias("class"), cloud_tokens(text).alias("tokens"))
+    top = top_terms(fold_plurals(class_unigram_counts(rows)), k)
+    return top.withColumnRenamed("class", by) if by != "class" else top
+
+
+def class_collocations(df: DataFrame, text: str, by: str, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
+    """Two-word phrases per value of ``by`` whose log-likelihood ratio exceeds ``threshold``."""
+    rows = df.select(F.col(by).alias("class"), cloud_tokens(text).alias("tokens"))
+    found = collocations(rows, threshold=threshold)
+    return found.withColumnRenamed("class", by) if by != "class" else found

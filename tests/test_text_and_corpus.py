@@ -156,3 +156,13 @@ def test_post_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     from tests.conftest import assert_same
 
     assert_same(getattr(posts, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_general_word_cloud_operators_agree_with_post_jobs(spark, sf_small):
+    from flowtext.operators import phrases
+
+    valid = posts.valid_posts(spark, sf_small).withColumnRenamed("class", "sentiment")
+    top = sorted(tuple(r) for r in phrases.class_term_frequencies(valid, "clean_text", "sentiment").collect())
+    assert top == sorted(tuple(r) for r in posts.post_class_top_terms(spark, sf_small).collect())
+    col = sorted(tuple(r) for r in phrases.class_collocations(valid, "clean_text", "sentiment").collect())
+    assert col == sorted(tuple(r) for r in posts.post_class_collocations(spark, sf_small).collect())
