@@ -15,6 +15,9 @@ from flowtext.operators.metrics import counts_below
 # Above this many rows tied at the cut-off, the first ones by key are found
 # with range-partitioned prefix counts instead of a top-k merge.
 TIE_TOP_K_LIMIT = 1_000_000
+# Above this many distinct count values, the running totals of the count
+# histogram are also taken over range-partitioned buckets.
+HISTOGRAM_WINDOW_LIMIT = 1_000_000
 
 
 def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_col: str = "index") -> DataFrame:
@@ -30,8 +33,13 @@ def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_
     most ``cap`` kept rows are numbered in a single window.
     """
     hist = counts.groupBy(count_col).agg(F.count("*").alias("_n"))
-    running = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_at_or_above", F.sum("_n").over(running))
+    sizes = hist.agg(F.count("*").alias("values"), F.sum("_n").alias("rows")).first()
+    if sizes["values"] <= HISTOGRAM_WINDOW_LIMIT:
+        running = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        hist = hist.withColumn("_at_or_above", F.sum("_n").over(running))
+    else:
+        below = counts_below(hist, [], count_col, ["_n"])
+        hist = below.withColumn("_at_or_above", F.lit(sizes["rows"]) - F.col("_n_below"))
     cut = hist.filter(F.col("_at_or_above") >= cap).orderBy(F.desc(count_col)).limit(1).collect()
     order = [F.desc(count_col), F.asc(key)]
     if not cut:

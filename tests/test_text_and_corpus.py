@@ -48,8 +48,9 @@ def test_capped_ranking_breaks_ties_by_key(spark):
         assert got == [(t, i) for i, (t, _) in enumerate(want)]
 
 
-def test_capped_ranking_with_a_large_tie_uses_prefix_counts(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "TIE_TOP_K_LIMIT", 3)
+@pytest.mark.parametrize("limit_name", ["TIE_TOP_K_LIMIT", "HISTOGRAM_WINDOW_LIMIT"])
+def test_capped_ranking_with_large_intermediates_uses_prefix_counts(spark, monkeypatch, limit_name):
+    monkeypatch.setattr(ranking, limit_name, 2)
     rows = [(f"t{i:02d}", c) for i, c in enumerate([5, 1, 1, 1, 1, 1, 1, 9, 1, 2])]
     df = spark.createDataFrame(rows, "term string, occurrences bigint")
     for cap in (3, 5, 9):
