@@ -167,3 +167,18 @@ def test_general_word_cloud_operators_agree_with_post_jobs(spark, sf_small):
     assert top == sorted(tuple(r) for r in posts.post_class_top_terms(spark, sf_small).collect())
     col = sorted(tuple(r) for r in phrases.class_collocations(valid, "clean_text", "sentiment").collect())
     assert col == sorted(tuple(r) for r in posts.post_class_collocations(spark, sf_small).collect())
+
+
+def test_sentiment_profile_is_consistent(spark, sf_small):
+    rows = posts.sentiment_profile(spark, sf_small).collect()
+    shares = {r["class"]: (r["rows"], r["percentage"]) for r in posts.post_class_shares(spark, sf_small).collect()}
+    per_class = {}
+    for r in rows:
+        assert (r["posts"], r["percentage"]) == shares[r["class"]]
+        if r["term"] is not None:
+            per_class.setdefault(r["class"], []).append(r)
+            assert 0 < r["weight"] <= 1 and r["count"] > 0
+    for c, terms in per_class.items():
+        assert len(terms) <= 200
+        assert sorted(t["rank"] for t in terms) == list(range(1, len(terms) + 1))
+        assert max(t["weight"] for t in terms) == 1.0
