@@ -9,10 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtext.llm import exact_dedup, mixing, packing, repetition, token_counts
+from flowtext.llm import (
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    repetition,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+)
 from flowtext.sources.tables import read_table
 
 #: Documents with more tokens than this need cutting before training.
@@ -53,3 +64,53 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(_documents(spark, data_dir), path)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.best_fit_pack(digests)
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:first:last``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(_documents(spark, data_dir))
+    counts = [F.size(_spans_of(k)).cast("bigint").alias(f"n_{k}") for k in personal_data.BASE_KINDS]
+    base = F.sha2(_span_list(_spans_of(*personal_data.BASE_KINDS)), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+
+
+def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long strings that occur more than once."""
+    docs = _documents(spark, data_dir)
+    removed = suffix_dedup.remove_repeated_strings(docs)
+    cut = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, s: total + s["last"] - s["first"])
+    return removed.select(
+        "doc_id",
+        (cut + F.octet_length("kept_text")).alias("n_bytes"),
+        cut.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def document_known_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    removed = substring_dedup.remove_known_passages(_documents(spark, data_dir))
+    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same text."""
+    return near_dedup.near_copies(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = _documents(spark, data_dir)
+    found = language_id.identify_languages(docs, training=fold != 2, calibration=fold == 3)
+    return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score", "rejected")

@@ -34,7 +34,7 @@ SYMBOLS = b"#*$%&|<>"
 
 REPORT_SCHEMA = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "base_failed boolean, kept boolean, line_share double, ngram_shares array<double>"
+    "line_share double, base_failed boolean, kept boolean, ngram_shares array<double>"
 )
 
 
@@ -112,18 +112,21 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def judge(column: pa.Array) -> dict[str, np.ndarray]:
+    """Figures of every text of a column, with ``base_failed`` and ``kept``."""
+    m = measure(*text_buffer(column))
+    m["base_failed"] = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_WORDS * m["n_words"])
+    repetitive = np.maximum(m["ngram_shares"].max(axis=1), m["line_share"]) > MAX_REPEATED_SHARE
+    m["kept"] = ~(m["base_failed"] | repetitive | (m["n_symbols"] > MAX_SYMBOLS * m["n_words"]))
+    return m
+
+
 def _report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        m = measure(*text_buffer(batch.column("text")))
-        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_WORDS * m["n_words"])
-        repetitive = np.maximum(m["ngram_shares"].max(axis=1), m["line_share"]) > MAX_REPEATED_SHARE
-        repetitive |= m["n_symbols"] > MAX_SYMBOLS * m["n_words"]
-        columns = {"doc_id": batch.column("doc_id")} | {
-            k: pa.array(m[k].astype(np.int64)) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        }
-        columns |= {"base_failed": pa.array(failed), "kept": pa.array(~failed & ~repetitive), "line_share": pa.array(m["line_share"])}
-        columns["ngram_shares"] = pa.array(list(m["ngram_shares"]), pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_pydict(columns)
+        m = judge(batch.column("text"))
+        shares = pa.array(list(m.pop("ngram_shares")), pa.list_(pa.float64()))
+        columns = {k: v.astype(np.int64) if k.startswith("n_") or k == "word_chars" else v for k, v in m.items()}
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **columns, "ngram_shares": shares})
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:
@@ -138,8 +141,7 @@ def keep_varied_texts(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` that pass the rules, all columns unchanged."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            report = next(_report([pa.RecordBatch.from_arrays([batch.column("text"), batch.column("text")], ["doc_id", "text"])]))
-            yield batch.filter(report.column("kept"))
+        for batch in slices(batches):
+            yield batch.filter(pa.array(judge(batch.column("text"))["kept"]))
 
     return docs.mapInArrow(keep, docs.schema)

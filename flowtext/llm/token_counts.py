@@ -44,7 +44,8 @@ def frequent_pieces(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
 
 
 def _lengths(tokenizer: Tokenizer, pieces: list[str]) -> list[int]:
-    return [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    steps = range(0, len(pieces), 2000)  # the library's results take far more memory than their lengths
+    return [len(e) for i in steps for e in tokenizer.encode_batch_fast(pieces[i : i + 2000], add_special_tokens=False)]
 
 
 def _pieces(text: str) -> list[str]:
@@ -76,7 +77,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
         local.no_truncation()
         local.no_padding()
         known = _caches.setdefault(definition, dict(frequent))
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             texts = [_pieces(t or "") for t in batch.column("text").to_pylist()]
             missing = list({p for text in texts for p in text if p not in known})
             if len(known) + len(missing) > CACHE_SIZE:

@@ -95,11 +95,16 @@ class Pieces:
         return np.arange(count) + n <= limit
 
 
-def _range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Hash of each byte range: prefix sums of weighted bytes make every range one subtraction."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _power_table(_INVERSE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power_table(_BASE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The random 64-bit value that stands for each byte in hashes."""
+    return _BYTE_VALUES[data]
+
+
+def range_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each range of symbols: prefix sums of weighted symbols make every range one subtraction."""
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * _power_table(_INVERSE, len(symbols)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power_table(_BASE, len(symbols) + 1)[start] + (end - start).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Pieces:
@@ -112,7 +117,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Pieces:
     cut = edges[inside[edges] & inside[edges + 1]]
     begins[cut] = ends[cut] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    hashes = _range_hashes(data, start, end, _LOWER_VALUES if lower else _BYTE_VALUES)
+    hashes = range_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[data], start, end)
     return Pieces(start, end, hashes, np.searchsorted(start, offsets))
 
 
@@ -125,7 +130,7 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> Pieces:
     start, text = start[order], text[order]
     last = np.append(text[1:] != text[:-1], True) if len(text) else np.zeros(0, bool)
     end = np.where(last, offsets[text + 1], np.append(start[1:], 0) - 1)
-    return Pieces(start, end, _range_hashes(data, start, end, _BYTE_VALUES), np.searchsorted(text, np.arange(len(offsets))))
+    return Pieces(start, end, range_hashes(_BYTE_VALUES[data], start, end), np.searchsorted(text, np.arange(len(offsets))))
 
 
 def window_hashes(symbols: np.ndarray, n: int) -> np.ndarray:

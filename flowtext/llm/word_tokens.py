@@ -77,7 +77,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as unsigned 32-bit numbers; NULL counts as empty."""
-        split = [(t or b"").split() for t in texts.cast(pa.large_binary()).to_pylist()]
+        # Lower-casing A-Z first lets more words share an entry; a special token's name must stay as it is.
+        raw = (t or b"" for t in texts.cast(pa.large_binary()).to_pylist())
+        split = [(t if b"<|" in t else t.lower()).split() for t in raw]
         if len(self.words) > CACHE_SIZE or len(self.parts) > CACHE_SIZE:
             self.words.clear()
             self.parts.clear()
