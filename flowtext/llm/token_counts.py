@@ -38,7 +38,7 @@ def frequent_pieces(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
         F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"), F.explode(F.split("text", " ")).alias("piece")
     )
     parts = pieces.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {4 * size})").alias("sketch"))
-    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
+    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
     rows = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {size}))")).collect()
     return [r["item"] for r in rows if r["item"] is not None]
 
