@@ -18,18 +18,27 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Decimal numbers plus the special values NaN and infinity, any letter case.
 FLOAT_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 DIGITS_TEXT = r"^[0-9]+$"
+# Text that begins with a date; a time alone would otherwise take today's date.
+DATED_TEXT = r"^[0-9]{4}-[0-9]"
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
+# Seconds from 1970 to the end of the year 9999.
+LAST_SECOND = 253402300799
+
+
+def trimmed(c: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def bigint_from_text(c: Column) -> Column:
     """Trimmed decimal text to bigint, truncating toward zero ('1.7' -> 1, '1e3' -> 1000).
 
-    Whole numbers are converted exactly; other decimal text goes through a
-    double. Anything else ('-', '0x0c2e', 'n/a', blanks, values beyond 64 bits)
+    Conversion is exact within 64 bits; fractions count to 18 places. Anything else ('-', '0x0c2e', 'n/a', blanks, values beyond 64 bits)
     becomes NULL.
     """
-    t = F.trim(c)
+    t = trimmed(c)
     exact = F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
-    truncated = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double").try_cast("bigint"))
+    truncated = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)").try_cast("bigint"))
     return F.coalesce(exact, truncated)
 
 
@@ -40,16 +49,16 @@ def int_from_text(c: Column) -> Column:
 
 def double_from_text(c: Column) -> Column:
     """Trimmed decimal text (or NaN / infinity) to double; NULL when unparsable."""
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t.rlike(FLOAT_TEXT), t.try_cast("double"))
 
 
 def timestamp_from_text(c: Column) -> Column:
     """All-digit text as epoch seconds (UTC); other text as an ISO date-time; else NULL."""
-    t = F.trim(c)
-    return F.when(t.rlike(DIGITS_TEXT), F.timestamp_seconds(t.try_cast("bigint"))).otherwise(
-        t.try_cast("timestamp")
-    )
+    t = trimmed(c)
+    seconds = t.try_cast("bigint")
+    from_seconds = F.timestamp_seconds(F.when(seconds <= LAST_SECOND, seconds))
+    return F.when(t.rlike(DIGITS_TEXT), from_seconds).when(t.rlike(DATED_TEXT), t.try_cast("timestamp"))
 
 
 def sentiment_class(c: Column) -> Column:

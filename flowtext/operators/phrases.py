@@ -24,11 +24,10 @@ def class_unigram_counts(rows: DataFrame, tokens: str = "tokens", by: str = "cla
     return words.groupBy(by, "term").agg(F.count("*").alias("count"))
 
 
-def fold_plurals(counts: DataFrame, by: str = "class") -> DataFrame:
-    """Add the count of ``xs`` into ``x`` when ``x`` occurs in the same class.
+def with_folded_plurals(counts: DataFrame, by: str = "class") -> DataFrame:
+    """Add ``folded``: ``x`` for a term ``xs`` when ``x`` occurs in the same class, else the term.
 
-    Words ending in 'ss' are never folded. Implemented as a join of the
-    plural candidates with the set of words of the class, then a re-grouping.
+    Words ending in 'ss' are never folded.
     """
     base = F.when(
         F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.length("term") > 1),
@@ -41,9 +40,12 @@ def fold_plurals(counts: DataFrame, by: str = "class") -> DataFrame:
         (candidates[by] == present["_c"]) & (candidates["_base"] == present["_base_term"]),
         "left",
     )
-    folded = matched.select(
-        by, F.coalesce(F.col("_base_term"), F.col("term")).alias("term"), "count"
-    )
+    return matched.select(by, "term", F.coalesce(F.col("_base_term"), F.col("term")).alias("folded"), "count")
+
+
+def fold_plurals(counts: DataFrame, by: str = "class") -> DataFrame:
+    """Add the count of ``xs`` into ``x`` when ``x`` occurs in the same class."""
+    folded = with_folded_plurals(counts, by).select(by, F.col("folded").alias("term"), "count")
     return folded.groupBy(by, "term").agg(F.sum("count").alias("count"))
 
 

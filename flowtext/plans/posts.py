@@ -93,17 +93,9 @@ def post_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_post_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct terms (HyperLogLog++, 1% rsd); exact when the estimate is small.
-
-    Below a few thousand terms an exact distinct count is cheap, so the
-    estimate is replaced by it; large vocabularies keep the fixed-memory
-    sketch.
-    """
+    """Approximate distinct terms from one theta sketch, which is exact while it is not full."""
     terms = with_terms(cleaned_posts(spark, data_dir)).select(F.explode("terms").alias("term"))
-    estimate = terms.agg(F.approx_count_distinct("term", rsd=0.01).alias("terms")).first()["terms"]
-    if estimate < 5000:
-        return terms.agg(F.count_distinct("term").cast("bigint").alias("terms"))
-    return spark.createDataFrame([(int(estimate),)], "terms bigint")
+    return terms.agg(F.theta_sketch_estimate(F.theta_sketch_agg("term", 14)).cast("bigint").alias("terms"))
 
 
 def split_posts(posts: DataFrame) -> DataFrame:
@@ -153,7 +145,9 @@ def sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     colloc = workspace.materialize(phrases.collocations(rows, unigrams=unigrams), "class_collocations")
     parts = F.split(F.col("bigram"), " ")
     used = colloc.select("class", F.explode(F.array(parts[0], parts[1])).alias("term"), "count")
-    used = used.groupBy("class", "term").agg(F.sum("count").alias("_used"))
+    spelled = phrases.with_folded_plurals(unigrams).select("class", "term", "folded")
+    used = used.join(spelled, ["class", "term"]).groupBy("class", F.col("folded").alias("term"))
+    used = used.agg(F.sum("count").alias("_used"))
     remaining = (
         words.join(used, ["class", "term"], "left")
         .select("class", "term", (F.col("count") - F.coalesce("_used", F.lit(0))).alias("count"),

@@ -90,7 +90,7 @@ def post_drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = landed_post_lines(spark, data_dir)
     header = F.coalesce(is_header(), F.lit(False))
-    bad_label = ~header & F.col("clean_text").isNotNull() & sentiment_class(F.col("category")).isNull()
+    bad_label = ~header & sentiment_class(F.col("category")).isNull()
     flagged = lines.withColumn("_header", header).withColumn("_bad", bad_label)
     workspace.materialize(
         flagged.filter(F.col("_header") | F.col("_bad")).withColumn(

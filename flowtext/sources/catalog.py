@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtext.functions.casts import (
+    trimmed,
     bigint_from_text,
     double_from_text,
     int_from_text,
@@ -82,8 +83,8 @@ def read_catalog_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
 def _normalised(catalog: DataFrame) -> DataFrame:
     return catalog.select(
         F.col("no").cast("bigint").alias("position"),
-        F.trim(F.col("name")).alias("name"),
-        F.lower(F.trim(F.col("type"))).alias("type"),
+        trimmed(F.col("name")).alias("name"),
+        F.lower(trimmed(F.col("type"))).alias("type"),
     ).withColumn("recognised", F.coalesce(F.col("type").isin(*RECOGNISED_TYPES), F.lit(False)))
 
 

@@ -118,7 +118,7 @@ def test_source_flags_count_every_record(spark, sf_small):
 
     got = {r["srcip"]: r for r in flow_models.source_attack_flags(spark, sf_small).collect()}
     records = flows.labelled_flows(spark, sf_small)
-    features = numeric_columns(flows.cleaned_flows(spark, sf_small), exclude=["Label"])
+    features = numeric_columns(flows.cleaned_flows(spark, sf_small), exclude=["Label"]) + ["proto", "state", "service"]
     want = {
         r["srcip"]: (r["flows"], r["unscored"])
         for r in records.groupBy("srcip").agg(
