@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from flowtext.llm.windows import slices
 
 TABLE_SIZE = 16_384
-CACHE_SIZE = 500_000
+CACHE_SIZE = 250_000
 SKETCH_GROUPS = 64
 #: White space of two or more characters, with the word after it, is encoded in one piece.
 _GAP = re.compile(r"(\s{2,}\S*)")
@@ -38,7 +38,7 @@ def frequent_pieces(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
         F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"), F.explode(F.split("text", " ")).alias("piece")
     )
     parts = pieces.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {4 * size})").alias("sketch"))
-    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
+    merged = parts.groupBy(F.pmod("part", F.lit(1))).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
     rows = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {size}))")).collect()
     return [r["item"] for r in rows if r["item"] is not None]
 
@@ -77,7 +77,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
         local.no_truncation()
         local.no_padding()
         known = _caches.setdefault(definition, dict(frequent))
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches):
             texts = [_pieces(t or "") for t in batch.column("text").to_pylist()]
             missing = list({p for text in texts for p in text if p not in known})
             if len(known) + len(missing) > CACHE_SIZE:

@@ -45,7 +45,7 @@ def _power_table(base: int, count: int) -> np.ndarray:
     return _powers(base, max(count - 1, 1 << 16).bit_length())[:count]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text.
 
     A longer text makes a slice of its own. The memory of vectorised code then depends
