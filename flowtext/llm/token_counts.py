@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 
 from flowtext.llm.windows import slices
 
-TABLE_SIZE = 16_384
-CACHE_SIZE = 250_000
+TABLE_SIZE = 8_192
+CACHE_SIZE = 200_000
 SKETCH_GROUPS = 64
 #: White space of two or more characters, with the word after it, is encoded in one piece.
 _GAP = re.compile(r"(\s{2,}\S*)")
@@ -43,6 +44,15 @@ def frequent_pieces(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
     return [r["item"] for r in rows if r["item"] is not None]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of this Python worker, kept from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _lengths(tokenizer: Tokenizer, pieces: list[str]) -> list[int]:
     steps = range(0, len(pieces), 2000)  # the library's results take far more memory than their lengths
     return [len(e) for i in steps for e in tokenizer.encode_batch_fast(pieces[i : i + 2000], add_special_tokens=False)]
@@ -73,9 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, frequent = shared.value
-        local = Tokenizer.from_str(definition)
-        local.no_truncation()
-        local.no_padding()
+        local = _worker_tokenizer(definition)
         known = _caches.setdefault(definition, dict(frequent))
         for batch in slices(batches):
             texts = [_pieces(t or "") for t in batch.column("text").to_pylist()]
