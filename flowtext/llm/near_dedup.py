@@ -6,7 +6,8 @@ reachable over links is one component, named after its smallest ``doc_id``.
 Candidates come from tensored banding. Two small collections of MinHash bands are
 computed for each document, and every pair of a band from the first and one from the
 second makes a table key; ``2 * BANDS`` bands give ``BANDS ** 2`` tables, so about a
-square root of the usual number of MinHashes is computed. Documents that share a key are
+square root of the usual number of MinHashes is computed. A band that no other document
+has cannot be part of a shared key, so only shared bands are paired. Documents that share a key are
 not paired with each other but with the key's leader, the member that shares the most
 keys with others: the text that a group was copied from. Members that do not match their
 leader are grouped anew by one more band, where the next leader is found, until none are
@@ -98,6 +99,17 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return rows.mapInArrow(collect, "doc_id bigint, shingles array<bigint>")
 
 
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """``doc_id, key`` for each pair of bands, one of either collection, that both occur elsewhere as well."""
+    bands = classes.select(F.col("class_id").alias("doc_id"), F.posexplode("bands").alias("place", "band"))
+    shared = bands.groupBy("place", "band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    found = bands.join(shared, ["place", "band"]).groupBy("doc_id").agg(F.collect_list(F.struct("place", "band")).alias("found"))
+    found = materialize(found, "shared-bands")
+    left = found.select("doc_id", "found", F.explode(F.filter("found", lambda b: b["place"] < BANDS)).alias("left"))
+    pairs = left.select("doc_id", "left", F.explode(F.filter("found", lambda b: b["place"] >= BANDS)).alias("right"))
+    return pairs.select("doc_id", F.xxhash64("left.place", "left.band", "right.place", "right.band").alias("key"))
+
+
 def _with_leaders(members: DataFrame) -> DataFrame:
     """Add each key's leader to ``key, doc_id, weight``; keys with one member are left out."""
     leaders = members.groupBy("key").agg(
@@ -144,10 +156,8 @@ def near_copies(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORDS
     classes = known.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(
         F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")
     )
-    tables = F.array(*[
-        F.xxhash64(F.lit(i * BANDS + j), F.col("bands")[i], F.col("bands")[BANDS + j]) for i in range(BANDS) for j in range(BANDS)
-    ])
-    keys = classes.select(F.col("class_id").alias("doc_id"), F.explode(tables).alias("key"))
+    classes = materialize(classes, "shingle-set-classes")
+    keys = _table_keys(classes)
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = materialize(keys.join(shared, "key"), "table-members")
     weights = members.groupBy("doc_id").agg(F.sum("members").alias("weight"))

@@ -59,6 +59,13 @@ def _covered(starts: np.ndarray, n: int, total: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _running(values: np.ndarray) -> np.ndarray:
+    """How many of the values before each place are true."""
+    counts = np.zeros(len(values) + 1, np.int32)
+    np.cumsum(values, out=counts[1:])
+    return counts
+
+
 def _sums(values: np.ndarray, pieces: Pieces) -> np.ndarray:
     """Sum of one value for each piece, by text."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[pieces.first])
@@ -69,11 +76,11 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     found = words(data, offsets)
     text = found.text_of()
     salt = mix(np.arange(1, len(offsets) + 1, dtype=np.uint64))
-    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
+    points = _running((data & 0xC0) != 0x80)  # code points before each byte
     chars = points[found.end] - points[found.start]
     n_words, word_chars = np.diff(found.first), _sums(chars, found)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
-    symbols = np.concatenate([[0], np.cumsum(is_symbol[data])])
+    symbols = _running(is_symbol[data])
 
     total = len(found.hashes)
     hashes = window_hashes(found.hashes, 3)

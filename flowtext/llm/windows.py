@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +33,17 @@ _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    values = np.full(1 << bits, base, np.uint64)
-    values[0] = 1
+#: Symbols are weighted in blocks of this many, so that tables of powers stay small for any text.
+_BLOCK = 1 << 15
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    values = np.full(count, base, np.uint64)
+    values[:1] = 1
     return np.cumprod(values)
 
 
-def _power_table(base: int, count: int) -> np.ndarray:
-    return _powers(base, max(count - 1, 1 << 16).bit_length())[:count]
+_BASE_POWERS, _INVERSE_POWERS = _powers(_BASE, _BLOCK), _powers(_INVERSE, _BLOCK)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -59,6 +60,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+        del batch, offsets
+        pa.default_memory_pool().release_unused()  # workers live on after a task and would keep it
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,11 +103,21 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
-def range_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each range of symbols: prefix sums of weighted symbols make every range one subtraction."""
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * _power_table(_INVERSE, len(symbols)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power_table(_BASE, len(symbols) + 1)[start] + (end - start).astype(np.uint64))
+def range_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each range of symbols: prefix sums of weighted symbols make every range one subtraction.
+
+    With ``values``, each symbol stands for the value at its index.
+    """
+    sums, total, scale = np.zeros(len(symbols) + 1, np.uint64), np.uint64(0), 1
+    for at in range(0, len(symbols), _BLOCK):
+        block = symbols[at : at + _BLOCK]
+        weighted = (block if values is None else values[block]) * _INVERSE_POWERS[: len(block)] * np.uint64(scale)
+        weighted[:1] += total
+        np.cumsum(weighted, out=sums[at + 1 : at + 1 + len(block)])
+        total, scale = sums[at + len(block)], scale * pow(_INVERSE, _BLOCK, _WRAP) % _WRAP
+    blocks = _powers(pow(_BASE, _BLOCK, _WRAP), len(symbols) // _BLOCK + 1)
+    weight = _BASE_POWERS[start % _BLOCK] * blocks[start // _BLOCK]
+    return mix((sums[end] - sums[start]) * weight + (end - start).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Pieces:
@@ -117,7 +130,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Pieces:
     cut = edges[inside[edges] & inside[edges + 1]]
     begins[cut] = ends[cut] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    hashes = range_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[data], start, end)
+    hashes = range_hashes(data, start, end, _LOWER_VALUES if lower else _BYTE_VALUES)
     return Pieces(start, end, hashes, np.searchsorted(start, offsets))
 
 
@@ -130,7 +143,7 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> Pieces:
     start, text = start[order], text[order]
     last = np.append(text[1:] != text[:-1], True) if len(text) else np.zeros(0, bool)
     end = np.where(last, offsets[text + 1], np.append(start[1:], 0) - 1)
-    return Pieces(start, end, range_hashes(_BYTE_VALUES[data], start, end), np.searchsorted(text, np.arange(len(offsets))))
+    return Pieces(start, end, range_hashes(data, start, end, _BYTE_VALUES), np.searchsorted(text, np.arange(len(offsets))))
 
 
 def window_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
