@@ -41,6 +41,9 @@ ENGLISH_STOP_WORDS = (
     "ought", "that's", "there's", "what's", "when's", "where's", "who's", "why's", "would",
 )
 
+#: The stop list as a DuckDB list, for reference SQL.
+STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
 ASCII_TERM = r"[a-z0-9_]+"
 UNICODE_WORD = r"[\p{L}\p{N}_]+"
 CLOUD_TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"

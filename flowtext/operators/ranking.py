@@ -1,8 +1,9 @@
 """Ranking without sending a whole table to one task.
 
 A global ``row_number()`` over an unpartitioned window moves every row into a
-single task. The helpers here first cut the table down to the rows that can
-make the cut, using only small intermediate results, and number those.
+single task. Here the table is cut into ranges of the wanted order instead:
+rows are numbered inside each range, and the sizes of the ranges before it
+give each range its offset.
 """
 
 from __future__ import annotations
@@ -10,52 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtext.operators.metrics import counts_below
-
-# Above this many rows tied at the cut-off, the first ones by key are found
-# with range-partitioned prefix counts instead of a top-k merge.
-TIE_TOP_K_LIMIT = 1_000_000
-# Above this many distinct count values, the running totals of the count
-# histogram are also taken over range-partitioned buckets.
-HISTOGRAM_WINDOW_LIMIT = 1_000_000
+from flowtext.workspace import shared_root
 
 
 def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_col: str = "index") -> DataFrame:
     """Rank rows by falling ``count_col``, ties by ``key`` ascending, and keep the first ``cap``.
 
-    Adds ``index_col`` = rank - 1. The cut-off count is found from the
-    histogram of count values (one row per distinct count, which is small for
-    frequency tables: at most about the square root of twice the total).
-    Rows strictly above the cut-off are all kept; among rows tied at the
-    cut-off only the first ones by key are taken: with a bounded top-k when
-    the tie is small, otherwise by counting, per row, the tied rows with a
-    smaller key over range-partitioned buckets (keys are unique). Only the at
-    most ``cap`` kept rows are numbered in a single window.
+    Adds ``index_col`` = rank - 1. Keys must be unique. ``counts`` is computed
+    once: its ranges are fixed with a checkpoint, from which the result is
+    read, and only ranges that begin before ``cap`` are numbered.
     """
-    hist = counts.groupBy(count_col).agg(F.count("*").alias("_n"))
-    sizes = hist.agg(F.count("*").alias("values"), F.sum("_n").alias("rows")).first()
-    if sizes["values"] <= HISTOGRAM_WINDOW_LIMIT:
-        running = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        hist = hist.withColumn("_at_or_above", F.sum("_n").over(running))
-    else:
-        below = counts_below(hist, [], count_col, ["_n"])
-        hist = below.withColumn("_at_or_above", F.lit(sizes["rows"]) - F.col("_n_below"))
-    cut = hist.filter(F.col("_at_or_above") >= cap).orderBy(F.desc(count_col)).limit(1).collect()
+    spark = counts.sparkSession
+    shared_root(spark)  # the checkpoint goes below spark.checkpoint.dir
     order = [F.desc(count_col), F.asc(key)]
-    if not cut:
-        kept = counts
-    else:
-        threshold = cut[0][count_col]
-        tied = cut[0]["_n"]
-        above = cut[0]["_at_or_above"] - tied
-        at_cut = counts.filter(F.col(count_col) == threshold)
-        if tied <= TIE_TOP_K_LIMIT:
-            first_tied = at_cut.orderBy(F.asc(key)).limit(cap - above)
-        else:
-            ranked = counts_below(at_cut.withColumn("_one", F.lit(1)), [], key, ["_one"])
-            first_tied = ranked.filter(F.col("_one_below") < cap - above).select(*counts.columns)
-        kept = counts.filter(F.col(count_col) > threshold).unionByName(first_tied)
-    return kept.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = counts.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    # One row for each range: small enough for a single window and a broadcast.
+    rows = ranged.join(F.broadcast(offsets.filter(F.col("_before") < cap)), "_range")
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranked = rows.withColumn(index_col, (F.col("_before") + number - 1).cast("bigint"))
+    return ranked.filter(F.col(index_col) < cap).select(*counts.columns, index_col)
 
 
 def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank_col: str = "rank") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtext.functions.text import ENGLISH_STOP_WORDS, normalize_text, split_words
+from flowtext.functions.text import STOP_LIST_SQL, normalize_text, split_words
 from flowtext.operators.sketches import heavy_hitters
 from flowtext.sources.tables import read_table
 
@@ -55,11 +55,9 @@ def approx_document_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame
     return heavy_hitters(words(documents(spark, data_dir)), "word", HEAVY_SHARE, HEAVY_ERROR)
 
 
-_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
-
 DOCUMENT_NORMALIZE_SQL = f"""
 SELECT path, array_to_string(list_filter(regexp_extract_all(lower(content), '[\\pL\\pN_]+'),
-                                         lambda w: NOT list_contains({_STOP_LIST_SQL}, w) AND w <> '_'), ' ')
+                                         lambda w: NOT list_contains({STOP_LIST_SQL}, w) AND w <> '_'), ' ')
        AS normalized
 FROM doc_drops
 """

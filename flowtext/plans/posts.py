@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowtext import workspace
 from flowtext.functions.casts import sentiment_class
 from flowtext.functions.hashing import hash_split_label
-from flowtext.functions.text import ascii_terms, bigrams, cloud_tokens
+from flowtext.functions.text import STOP_LIST_SQL, ascii_terms, bigrams, cloud_tokens
 from flowtext.operators import corpus, phrases, profiling
 from flowtext.operators.cleaning import drop_incomplete_and_repeated
 from flowtext.sources.tables import read_table
@@ -78,17 +78,15 @@ def post_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = with_terms(cleaned_posts(spark, data_dir))
-    total = posts.count()
+    posts = workspace.materialize(with_terms(cleaned_posts(spark, data_dir)).select("terms"), "post_terms")
     vocab = corpus.vocabulary(corpus.term_counts(posts))
-    return corpus.idf_weights(vocab, total, POST_MIN_DOC_FREQ)
+    return corpus.idf_weights(vocab, posts.count(), POST_MIN_DOC_FREQ)
 
 
 def post_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = with_terms(cleaned_posts(spark, data_dir))
-    total = posts.count()
+    posts = workspace.materialize(with_terms(cleaned_posts(spark, data_dir)), "post_terms")
     vocab = corpus.vocabulary(corpus.term_counts(posts))
-    weights = corpus.idf_weights(vocab, total, POST_MIN_DOC_FREQ)
+    weights = corpus.idf_weights(vocab, posts.count(), POST_MIN_DOC_FREQ)
     return corpus.tfidf_long(posts, POST_COLUMNS, weights)
 
 
@@ -217,9 +215,7 @@ def naive_bayes_weights(rows: DataFrame, terms: str, smoothing: float = 1.0) ->
 
 
 # Reference SQL (DuckDB) for the post jobs. Terms use the same rules: lower-case ASCII word
-# runs minus the 181-word stop list, which is spelled out below.
-_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in __import__(
-    "flowtext.functions.text", fromlist=["ENGLISH_STOP_WORDS"]).ENGLISH_STOP_WORDS) + "]"
+# runs minus the 181-word stop list.
 
 POST_CLEAN_SQL = """
 SELECT DISTINCT clean_text, category FROM posts WHERE clean_text IS NOT NULL AND category IS NOT NULL
@@ -245,7 +241,7 @@ FROM k LEFT JOIN c ON c.class = k.class GROUP BY k.class
 _TERMS_SQL = f"""
 SELECT clean_text, category,
        list_filter(regexp_extract_all(lower(clean_text), '[a-z0-9_]+'),
-                   lambda t: NOT list_contains({_STOP_LIST_SQL}, t)) AS terms
+                   lambda t: NOT list_contains({STOP_LIST_SQL}, t)) AS terms
 FROM ({POST_CLEAN_SQL})
 """
 
@@ -294,7 +290,7 @@ WHERE class IS NOT NULL
 _CLASS_WORDS_SQL = f"""
 SELECT class, w AS term, count(*) AS n
 FROM (SELECT class, unnest(toks) AS w FROM ({_CLOUD_TOKENS_SQL}))
-WHERE NOT list_contains({_STOP_LIST_SQL}, w)
+WHERE NOT list_contains({STOP_LIST_SQL}, w)
 GROUP BY ALL
 """
 
@@ -316,7 +312,7 @@ WITH u AS ({_CLASS_WORDS_SQL}),
      pr AS (SELECT class, unnest(list_transform(range(1, len(toks)), lambda i: [toks[i], toks[i + 1]])) AS p
             FROM ({_CLOUD_TOKENS_SQL}) WHERE len(toks) >= 2),
      b AS (SELECT class, p[1] AS w1, p[2] AS w2, count(*) AS c12 FROM pr
-           WHERE NOT list_contains({_STOP_LIST_SQL}, p[1]) AND NOT list_contains({_STOP_LIST_SQL}, p[2])
+           WHERE NOT list_contains({STOP_LIST_SQL}, p[1]) AND NOT list_contains({STOP_LIST_SQL}, p[2])
            GROUP BY ALL),
      j AS (SELECT b.class, b.w1, b.w2, CAST(b.c12 AS DOUBLE) AS c12, CAST(u1.n AS DOUBLE) AS c1,
                   CAST(u2.n AS DOUBLE) AS c2, CAST(tot.N AS DOUBLE) AS N

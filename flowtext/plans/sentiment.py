@@ -66,7 +66,7 @@ def is_header(text="clean_text", category="category"):
 
 def post_drop_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score landed lines with a unigram model fitted on all valid posts; count classes per file."""
-    train = _features(post_jobs.valid_posts(spark, data_dir))
+    train = workspace.materialize(_features(post_jobs.valid_posts(spark, data_dir)).select("terms", "label"), "sentiment_rows")
     tfidf, logit = _fit_unigram_logit(train)
     lines = landed_post_lines(spark, data_dir)
     lines = lines.filter(~F.coalesce(is_header(), F.lit(False)) & F.col("clean_text").isNotNull())

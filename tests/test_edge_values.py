@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowtext.functions.casts import bigint_from_text, timestamp_from_text, trimmed
 from flowtext.operators import metrics, phrases
+from flowtext.plans import emails
 
 
 def test_numbers_at_64_bits_are_exact(spark):
@@ -59,3 +61,14 @@ def test_plural_words_know_what_they_fold_into(spark):
     counts = spark.createDataFrame([(1, "systems", 60), (1, "system", 3), (1, "glass", 2)], "class int, term string, count bigint")
     got = {r["term"]: r["folded"] for r in phrases.with_folded_plurals(counts).collect()}
     assert got == {"systems": "system", "system": "system", "glass": "glass"}
+
+
+def test_email_clusters_do_not_depend_on_the_input_layout(spark):
+    rng = random.Random(4)
+    rows = [(f"mail {i}", str(i % 2), [rng.random() + 3 * (i % 3), rng.random() * 5, rng.random()]) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "email string, label string, vector array<double>")
+    found = []
+    for parts in (1, 3, 7):
+        clusters = [a.select("email", "k", "cluster").collect() for _, a, _ in emails.cluster_vectors(vectors.repartition(parts))]
+        found.append([sorted(rows) for rows in clusters])
+    assert found[0] == found[1] == found[2]

@@ -48,12 +48,10 @@ def test_capped_ranking_breaks_ties_by_key(spark):
         assert got == [(t, i) for i, (t, _) in enumerate(want)]
 
 
-@pytest.mark.parametrize("limit_name", ["TIE_TOP_K_LIMIT", "HISTOGRAM_WINDOW_LIMIT"])
-def test_capped_ranking_with_large_intermediates_uses_prefix_counts(spark, monkeypatch, limit_name):
-    monkeypatch.setattr(ranking, limit_name, 2)
-    rows = [(f"t{i:02d}", c) for i, c in enumerate([5, 1, 1, 1, 1, 1, 1, 9, 1, 2])]
+def test_capped_ranking_across_ranges_with_a_large_tie(spark):
+    rows = [(f"t{i:04d}", c) for i, c in enumerate([5, 1, 1, 1, 1, 1, 1, 9, 1, 2] + [1] * 3000)]
     df = spark.createDataFrame(rows, "term string, occurrences bigint")
-    for cap in (3, 5, 9):
+    for cap in (3, 5, 9, 2000, 9999):
         got = [(r["term"], r["index"]) for r in ranking.capped_ranking(df, "term", "occurrences", cap).orderBy("index").collect()]
         want = sorted(rows, key=lambda r: (-r[1], r[0]))[:cap]
         assert got == [(t, i) for i, (t, _) in enumerate(want)]
