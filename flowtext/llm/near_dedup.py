@@ -111,11 +111,18 @@ def _table_keys(classes: DataFrame) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """Add each key's leader to ``key, doc_id, weight``; keys with one member are left out."""
+    """Add each key's leader to ``key, doc_id, weight``; keys with one member are left out.
+
+    Of keys with the same members one is enough: all would have the same leader, and the
+    same groups after it.
+    """
     leaders = members.groupBy("key").agg(
-        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"), F.count(F.lit(1)).alias("members")
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"),
+        F.count(F.lit(1)).alias("members"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("member_hash"),
     )
-    return members.join(leaders.where("members > 1"), "key")
+    chosen = leaders.where("members > 1").groupBy("leader", "members", "member_hash").agg(F.min("key").alias("key"))
+    return members.join(chosen.select("key", "leader"), "key")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -175,10 +182,10 @@ def near_copies(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORDS
         found = tested.where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
         links = found if links is None else links.union(found)
         rest = led.join(tested.where("not linked"), ["leader", "doc_id"]).select("key", "doc_id", "weight")
-        if depth == 2 * BANDS or rest.isEmpty():
+        if rest.isEmpty():
             break
         rest = rest.join(bands, "doc_id")
-        members = rest.select(F.xxhash64("key", F.col("bands")[depth]).alias("key"), "doc_id", "weight")
+        members = rest.select(F.xxhash64("key", F.col("bands")[depth % (2 * BANDS)]).alias("key"), "doc_id", "weight")
         depth += 1
 
     labels = connected(links)
