@@ -57,7 +57,7 @@ def runs(symbols: np.ndarray, begins: np.ndarray, window: int, gram: int) -> dic
     new = np.ones(len(starts), bool)
     new[1:] = (key[1:] != key[:-1]) | (starts[1:] != starts[:-1] + 1)
     head = np.flatnonzero(new)
-    tail = np.append(head[1:], len(starts)) - 1
+    tail = np.append(head[1:], len(starts))[: len(head)] - 1
     moved = np.concatenate([[0], np.cumsum(place[1:] != place[:-1])]) if len(place) else place
     first, last = starts[head], starts[tail]
     doc = owner[first]

@@ -103,6 +103,13 @@ def test_near_copies_match_brute_force(spark, texts):
     assert [(r["n_shingles"], r["component_id"], r["kept"]) for r in got] == [(len(s), c, c == d) for d, (s, c) in enumerate(zip(sets, label))]
 
 
+def test_texts_without_a_full_window_stay_whole(spark):
+    for text in ("short", "", None):  # each alone in its partition and slice
+        docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string").coalesce(1)
+        assert [bytes(r["kept_text"]) for r in suffix_dedup.remove_repeated_strings(docs).collect()] == [(text or "").encode()]
+        assert [r["kept_text"] for r in substring_dedup.remove_known_passages(docs).collect()] == [text or ""]
+
+
 def test_exact_copies(spark, texts):
     same = [(t or "").translate(str.maketrans(exact_dedup.UPPER, exact_dedup.LOWER)) for t in texts]
     keep = {t: d for d, t in enumerate(same)}
