@@ -89,5 +89,7 @@ def drop_exact_copies(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame
     several = tested.where("maybe_repeated").groupBy(
         F.sha2(normalized_text(F.col("document.text")), 256).alias("text_sha256")
     )
-    keepers = several.agg(F.max_by("document", "document.doc_id").alias("document")).select("document")
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNotNull(), doc_id)  # never NULL, so a row without an id can stay as well
+    keepers = several.agg(F.max_by("document", order).alias("document")).select("document")
     return single.unionByName(keepers).select("document.*")

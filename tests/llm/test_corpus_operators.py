@@ -120,6 +120,14 @@ def test_exact_copies(spark, texts):
         assert sorted(r["doc_id"] for r in exact_dedup.drop_exact_copies(docs, blocks).collect()) == sorted(keep.values())
 
 
+def test_exact_copies_without_ids_keep_their_text(spark):
+    rows = [(None, "same"), (None, "Same"), (None, "alone"), (3, "with id"), (None, "WITH ID"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for blocks in (1, 1 << 20):
+        got = [(r["doc_id"], r["text"] and r["text"].lower()) for r in exact_dedup.drop_exact_copies(docs, blocks).collect()]
+        assert sorted(got, key=str) == sorted([(None, "same"), (None, "alone"), (3, "with id"), (None, None)], key=str)
+
+
 def test_token_counts_and_pieces_equal_the_library(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     path = os.path.join(folder, "byte_bpe_50k.json")
