@@ -13,6 +13,11 @@ keys with others: the text that a group was copied from. Members that do not mat
 leader are grouped anew by one more band, where the next leader is found, until none are
 left. All candidates are verified on the full sets before they count as links.
 
+Leaders alone do not show every link: where texts share a template, two may match each other
+but not their leader. All documents that met under a leader with an unmatched member are
+therefore compared once more, without chance: similar sets must share one of their rarest
+shingles, so pairs of different components that do are verified as well.
+
 Documents with equal sets form a class first, and only one of each class is compared. A
 text with fewer words than a shingle is one shingle; one without words has an empty set
 and no links. Rows that repeat a ``doc_id`` count as one document;
@@ -33,7 +38,7 @@ from flowtext.workspace import materialize
 
 SHINGLE_WORDS = 5
 #: Bands in each of the two collections, and MinHashes in a band. At a similarity of 0.85 a pair
-#: shares a table key with a probability of 0.99998.
+#: shares a table key with a probability of 0.99998; every similar pair that shares one ends up connected.
 BANDS = 12
 BAND_HASHES = 3
 
@@ -136,6 +141,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return joined.select("leader", pairs["doc_id"], linked.alias("linked"))
 
 
+def _links_between(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All links ``a, b`` between different components of ``members`` (``doc_id, component_id``).
+
+    Shingles are put in one order: first those within a single component, then from rare to
+    frequent. The first shingle that two similar sets share then comes early in both, and
+    enough shingles must follow it in either.
+    """
+    shingles = sets.join(members, "doc_id").select(
+        "doc_id", "component_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    spread = shingles.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("docs"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
+    )
+    found = shingles.join(spread.where("low < high").select("shingle", "docs"), "shingle").groupBy("doc_id", "component_id", "n")
+    found = found.agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("found"))
+    placed = found.select("doc_id", "component_id", "n", (F.col("n") - F.size("found")).alias("before"), F.posexplode("found"))
+    left = (F.col("n") - F.col("before") - F.col("pos")).alias("left")  # shingles from this one on
+    early = placed.select("doc_id", "component_id", "n", "col.shingle", left).where(100 * F.col("left") >= similarity * F.col("n"))
+    early = materialize(early, "early-shingles")
+    smaller = early.where((100 + similarity) * F.col("left") >= 2 * similarity * F.col("n"))
+    a, b = early.alias("a"), smaller.alias("b")
+    pairs = a.join(
+        b,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.component_id") != F.col("b.component_id"))
+        & (F.struct("b.n", "b.doc_id") < F.struct("a.n", "a.doc_id"))
+        & ((100 + similarity) * F.least("a.left", "b.left") >= similarity * (F.col("a.n") + F.col("b.n"))),
+    )
+    pairs = pairs.select(F.col("a.doc_id").alias("leader"), F.col("b.doc_id").alias("doc_id")).distinct()
+    return _verified(pairs, sets, similarity).where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``doc_id, component_id`` for every document in links ``a, b``: the smallest id it reaches.
 
@@ -169,26 +206,34 @@ def near_copies(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORDS
     members = materialize(keys.join(shared, "key"), "table-members")
     weights = members.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     members = members.select("key", "doc_id").join(weights, "doc_id")
-    bands = classes.select(F.col("class_id").alias("doc_id"), "bands").join(weights.select("doc_id"), "doc_id", "left_semi")
+    bands = classes.select(F.col("class_id").alias("doc_id"), "bands").join(weights, "doc_id")
     bands = materialize(bands, "bands")
     texts = docs.join(weights.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = materialize(shingle_sets(texts, size), "shingle-sets")
 
-    links, depth = None, 0
+    links, unsure, depth = None, None, 0
     while True:
-        led = materialize(_with_leaders(members), "led-members")
+        led = _with_leaders(members)
         pairs = led.where("leader != doc_id").select("leader", "doc_id").distinct()
         tested = materialize(_verified(pairs, sets, similarity), "tested-pairs")
         found = tested.where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
         links = found if links is None else links.union(found)
-        rest = led.join(tested.where("not linked"), ["leader", "doc_id"]).select("key", "doc_id", "weight")
+        rest = tested.where("not linked").select("leader", "doc_id")
+        if unsure is None:  # later groups are parts of these
+            unmatched = rest.select("leader").distinct()
+            unsure = tested.join(unmatched, "leader", "left_semi").select("doc_id").union(unmatched).distinct()
         if rest.isEmpty():
             break
         rest = rest.join(bands, "doc_id")
-        members = rest.select(F.xxhash64("key", F.col("bands")[depth % (2 * BANDS)]).alias("key"), "doc_id", "weight")
+        members = rest.select(F.xxhash64("leader", F.col("bands")[depth % (2 * BANDS)]).alias("key"), "doc_id", "weight")
         depth += 1
 
     labels = connected(links)
+    if depth:
+        unsure = unsure.join(labels, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+        more = materialize(_links_between(materialize(unsure, "unsure-members"), sets, similarity), "more-links")
+        if not more.isEmpty():
+            labels = connected(links.union(more))
     named = classes.join(labels, F.col("class_id") == F.col("doc_id"), "left").select(
         "n_shingles", "set_hash", F.coalesce("component_id", "class_id").alias("component_id")
     )

@@ -103,6 +103,23 @@ def test_near_copies_match_brute_force(spark, texts):
     assert [(r["n_shingles"], r["component_id"], r["kept"]) for r in got] == [(len(s), c, c == d) for d, (s, c) in enumerate(zip(sets, label))]
 
 
+def test_near_copies_within_a_template_match_brute_force(spark):
+    own = [{f"o{i}_{j}" for j in range(20)} for i in range(2000)]  # any two texts are 81 % alike
+    for i in range(0, 200, 2):  # but these pairs 86 %
+        own[i + 1] = set(sorted(own[i])[:6]) | set(sorted(own[i + 1])[:14])
+    label = list(range(len(own)))
+    for b in range(len(own)):
+        for a in range(b):
+            common = 170 + len(own[a] & own[b])
+            if 100 * common >= 85 * (380 - common):
+                label[b] = min(label[b], label[a])
+    template = " ".join(f"t{i}" for i in range(170))
+    docs = documents(spark, [f"{template} {' '.join(sorted(o))}" for o in own])
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_copies(docs, size=1).collect()}
+    assert sum(a != d for d, a in enumerate(label)) == 100
+    assert [got[d] for d in range(len(own))] == label
+
+
 def test_texts_without_a_full_window_stay_whole(spark):
     for text in ("short", "", None):  # each alone in its partition and slice
         docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string").coalesce(1)
