@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and international phone numbers follow
 fixed patterns and are always reported. Other private strings (credentials, national
-phone and identity numbers) have no sure pattern. For them, several weak labelers look at
-every token with a digit: regular expressions for its shape, a gazetteer of known
+phone, identity and account numbers) have no sure pattern. For them, several weak labelers
+look at every token with a digit and at numbers written in groups with spaces: regular expressions for its shape, a gazetteer of known
 prefixes and of neighbours that make a number harmless, and the words before it. Each
 votes yes or no or abstains. Expectation-maximisation estimates from the agreement of the
 votes over the whole corpus how reliable each labeler is, and its posteriors train the
@@ -38,7 +38,7 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 Span = tuple[str, int, int]
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-#: A token with a digit: the only places where further private data is looked for.
+#: A token with a digit: one of the places where further private data is looked for.
 TOKEN = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 QUOTES = "\"'`()[]{}<>,;:.!?"
 SHAPES = {
@@ -46,6 +46,20 @@ SHAPES = {
     "identity_number": re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "credential": re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"),
 }
+#: The other places: numbers in groups with spaces, where an earlier pattern goes before a later one.
+#: Groups without a shape of their own may be an account number but are mostly figures.
+SPACED = tuple(
+    (kind, re.compile(r"(?<![\w.,+/-])(?:" + shape + r")(?![\w/-]|[.,][0-9])"))
+    for kind, shape in (
+        ("account_number", r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?"),
+        ("national_phone", r"(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}"),
+        ("national_phone", r"(?=(?:[^0-9]?[0-9]){9,12})(?:\(0[1-9][0-9]{0,4}\)|0[1-9][0-9]{0,4})(?:[ .-][0-9]{2,8}){1,4}+"),
+        ("identity_number", r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}"),
+        (None, r"[0-9]{1,7}(?: [0-9]{1,7})++"),
+    )
+)
+#: What every number in groups with spaces contains.
+GROUP_BREAK = re.compile(r"[0-9]\)? [A-Z0-9]")
 HARMLESS = re.compile(r"[A-Za-z]*[0-9]{1,4}(?:[.,:/][0-9]{1,4})*[A-Za-z%]{0,3}|https?:.*|www\..*")
 #: Prefixes that issuers give to their access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ")
@@ -96,12 +110,41 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
-    """Tokens outside the ``taken`` spans that may be private, with their votes and shape.
+def _spaced_numbers(text: str, taken: list[Span]) -> list[tuple[str | None, int, int]]:
+    """Numbers in groups with spaces outside the ``taken`` spans, with the kind that their shape shows."""
+    if not GROUP_BREAK.search(text):
+        return []
+    busy, found = [(start, end) for _, start, end in taken], []
+    for kind, pattern in SPACED:
+        for m in pattern.finditer(text):
+            start, end = m.span()
+            if end - start >= 8 and " " in m[0] and all(end <= a or b <= start for a, b in busy):
+                found.append((kind, start, end))
+                busy.append((start, end))
+    return found
 
-    The features are one vote for each labeler, then classes of length and digit share.
-    """
-    busy = sorted((start, end) for _, start, end in taken)
+
+def _features(text: str, at: int, value: str, name: str, kind: str | None, harmless: bool) -> tuple[int, ...]:
+    """One vote for each labeler, then classes of length and digit share; ``at`` is where the value's token begins."""
+    before = {w.strip(QUOTES).lower() for w in text[max(at - 40, 0) : at].split()[-2:]}
+    before.add(name.strip(QUOTES).lower())
+    digits = sum(map(value.count, "0123456789"))
+    return (
+        YES if kind else NO if harmless else ABSTAIN,
+        YES if value.startswith(KEY_PREFIXES) else NO if before & REFERENCE_WORDS else ABSTAIN,
+        YES if before & ANNOUNCING_WORDS else ABSTAIN,
+        YES if len(set(value)) >= 8 and 4 <= digits < len(value) else NO if len(set(value)) < 6 else ABSTAIN,
+        min(len(value) // 8, 5),
+        4 * digits // len(value),
+    )
+
+
+def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
+    """Places outside the ``taken`` spans that may be private, with their votes and shape (see :func:`_features`)."""
+    spaced = _spaced_numbers(text, taken)
+    for kind, start, end in spaced:
+        yield (kind or "account_number", start, end), _features(text, start, text[start:end], "", kind, kind is None)
+    busy = sorted((start, end) for _, start, end in [*taken, *spaced])
     at = 0
     for m in TOKEN.finditer(text):
         if m.end() - m.start() < 8:
@@ -116,16 +159,8 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int,
         if len(value) < 8 or at < len(busy) and busy[at][0] < end:
             continue
         kind = next((k for k, shape in SHAPES.items() if shape.fullmatch(value)), None)
-        before = {w.strip(QUOTES).lower() for w in text[max(m.start() - 40, 0) : m.start()].split()[-2:]}
-        before.add(name.strip(QUOTES).lower())
-        digits = sum(map(value.count, "0123456789"))
-        votes = (
-            YES if kind else NO if HARMLESS.fullmatch(value) else ABSTAIN,
-            YES if value.startswith(KEY_PREFIXES) else NO if before & REFERENCE_WORDS else ABSTAIN,
-            YES if before & ANNOUNCING_WORDS else ABSTAIN,
-            YES if len(set(value)) >= 8 and 4 <= digits < len(value) else NO if len(set(value)) < 6 else ABSTAIN,
-        )
-        yield (kind or "credential", start, end), (*votes, min(len(value) // 8, 5), 4 * digits // len(value))
+        harmless = HARMLESS.fullmatch(value) is not None
+        yield (kind or "credential", start, end), _features(text, m.start(), value, name, kind, harmless)
 
 
 def label_posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:

@@ -195,6 +195,19 @@ def test_personal_data_patterns_and_credentials(spark):
     assert {r["doc_id"] for r in rows if r["spans"]} == set(range(30))
 
 
+def test_personal_numbers_with_spaces_are_found_whole(spark):
+    # The numbers are made up for this test.
+    numbers = ["555 123 4567", "(555) 123-4567", "030 1234 5678", "01 23 45 67 89", "DE00 1234 5678 9012 3456 78", "123 45 6789"]
+    private = [f"please call {n} or write" for n in numbers] + ["my account 4821 0937 562 is open"]
+    plain = [f"the years 2019 2020 2021 and rows 1{i} 20 35 4{i} 78 96 of page {i}" for i in range(20)]
+    every = private + plain
+    rows = sorted(personal_data.find_personal_data(documents(spark, every)).collect())
+    found = [[every[r["doc_id"]][s["first"] : s["last"]] for s in r["spans"]] for r in rows]
+    assert found == [[n] for n in numbers] + [["4821 0937 562"]] + [[]] * len(plain)
+    beside = "see 12 123-45-6789"  # a number before it does not hide a token
+    assert ("identity_number", 7, 18) in [span for span, _ in personal_data.candidates(beside, [])]
+
+
 def test_repetition_figures(spark):
     prose = " ".join(f"word{i}" for i in range(80))
     every = [prose, "buy now here\n" * 30, prose + "\nsame line again\nsame line again", "# ".join(prose.split()), *ODD_TEXTS]
