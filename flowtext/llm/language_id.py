@@ -6,9 +6,10 @@ lowest cross-entropy, a mean that does not depend on the text's length. A text w
 cross-entropy is far above what labelled texts of the chosen language show is marked as
 rejected: it is probably in none of the learned languages.
 
-Letter sequences are counted over all training texts. The models keep the most frequent
-ones of each language, as probabilities of all languages side by side in arrays sorted by
-hash, which bounds what is sent to the tasks. Words are scored once per Python worker.
+Letter sequences are counted over all training texts, and all of them stay in the models,
+which are a table. A small table is sent to every task as a whole. Of a larger one, each
+slice of texts gets the sequences that occur in it, by a join, with the same results. Tasks
+hold the probabilities of all languages side by side in arrays sorted by hash.
 
 A NULL text or one without letters is ``und``, with score 0. Training rows without a
 language are not used; without any training rows every text is ``und``.
@@ -22,14 +23,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtext.llm.windows import mix, slices, window_hashes
+from flowtext.workspace import materialize
 
 ORDER = 4
-#: Letter sequences kept of each language, most frequent first.
-MAX_GRAMS = 100_000
+#: Rows of models that are sent to every task as a whole.
+SHARED_ROWS = 1_000_000
+#: Text bytes for each slice that gets its own part of larger models.
+SLICE_BYTES = 8 << 20
 #: Cached word scores in a Python worker: words times languages.
 CACHE_CELLS = 2_500_000
 #: Standard deviations above the mean cross-entropy of a language from which a text is rejected.
@@ -60,7 +64,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(rows, ["lang", "gram", "n"])
 
 
-def _hashes(grams: np.ndarray, size: int) -> np.ndarray:
+def _hashes(grams: list[str], size: int) -> np.ndarray:
     """Hash of each string of ``size`` characters, equal to that of the same window in a text."""
     codes = np.frombuffer("".join(grams).encode("utf-32-le"), np.uint32).astype(np.uint64)
     return window_hashes(mix(codes), size)[::size] if len(grams) else np.empty(0, np.uint64)
@@ -79,34 +83,35 @@ class LanguageModels:
     sums: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, rows: list[tuple[str, str, int]]) -> LanguageModels:
-        """Models from ``(language, sequence, count)``."""
-        languages = sorted({r[0] for r in rows})
-        grams, where = np.unique(np.array([r[1] for r in rows], f"U{ORDER}"), return_inverse=True)
+    def build(cls, discounts: dict[str, list[float]], letters: int, rows: pa.Table) -> LanguageModels:
+        """Models from rows of :func:`sequence_table`, all or those for all parts of some sequences.
+
+        ``discounts`` has one for each language and size, ``letters`` is the number of different ones.
+        """
+        languages = sorted(discounts)
         column = {lang: i for i, lang in enumerate(languages)}
-        counts = np.zeros((len(grams), len(languages)))
-        counts[where, [column[r[0]] for r in rows]] = [r[2] for r in rows]
-        levels = [(grams, counts, None)]
-        for size in range(ORDER - 1, 0, -1):  # shorter sequences count the letters seen before them
-            shorter, suffix = np.unique(np.array([g[1:].ljust(size) for g in _whole(grams, size + 1)], f"U{size}"), return_inverse=True)
-            before = np.zeros((len(shorter), len(languages)))
-            np.add.at(before, suffix, counts > 0)
-            levels[-1] = (grams, counts, suffix)
-            grams, counts = shorter, before
-            levels.append((grams, counts, None))
-        model = cls(languages)
-        lower = np.full((1, len(languages)), 1 / max(len(grams), 1))
-        for size, (grams, counts, suffix) in enumerate(reversed(levels), 1):
-            once, twice = (counts == 1).sum(axis=0), (counts == 2).sum(axis=0)
-            discount = np.where(once * twice > 0, once / np.maximum(once + 2 * twice, 1), 0.5)
-            context, of = np.unique(np.array([g[: size - 1] for g in _whole(grams, size)], f"U{max(size - 1, 1)}"), return_inverse=True)
-            total, types = np.zeros((2, len(context), len(languages)))
-            np.add.at(total, of, counts)
-            np.add.at(types, of, counts > 0)
-            weight = np.where(total > 0, discount * types / np.maximum(total, 1), 1.0)
-            below = lower[suffix] if suffix is not None else lower
-            lower = np.maximum(counts - discount, 0) / np.maximum(total[of], 1) + weight[of] * below
-            model._add(_hashes(_whole(grams, size), size), lower, _hashes(_whole(context, size - 1), size - 1) if size > 1 else np.zeros(1, np.uint64), weight)
+        keys = rows.column("key").to_pylist()
+        place: dict[str, int] = {}
+        at = [place.setdefault(k, len(place)) for k in keys], [column[x] for x in rows.column("lang").to_pylist()]
+        n, total, types = np.zeros((3, len(place), len(languages)))
+        for values, name in ((n, "n"), (total, "total"), (types, "types")):
+            values[at] = rows.column(name).to_numpy()
+        known, model = n.any(axis=1), cls(languages)
+        sizes: list[list[str]] = [[] for _ in range(ORDER + 1)]
+        for key in place:
+            sizes[len(key)].append(key)
+        probability = np.full((len(place), len(languages)), 1 / max(letters, 1))
+        for size in range(1, ORDER + 1):
+            discount = np.array([discounts[lang][size - 1] for lang in languages])
+            context = np.array([place[k] for k in sizes[size - 1]], np.int64)
+            weight = np.ones((len(place), len(languages)))
+            weight[context] = np.where(total[context] > 0, discount * types[context] / np.maximum(total[context], 1), 1.0)
+            grams = [k for k in sizes[size] if known[place[k]]]
+            rows_, outer, suffix = (np.array([place[part(k)] for k in grams], np.int64) for part in (str, lambda k: k[:-1], lambda k: k[1:]))
+            share = np.maximum(n[rows_] - discount, 0) / np.maximum(total[outer], 1)
+            probability[rows_] = share + weight[outer] * probability[suffix]
+            contexts = _hashes(sizes[size - 1], size - 1) if size > 1 else np.zeros(len(context), np.uint64)
+            model._add(_hashes(grams, size), probability[rows_], contexts, weight[context])
         return model
 
     def _add(self, keys: np.ndarray, probabilities: np.ndarray, contexts: np.ndarray, weights: np.ndarray) -> None:
@@ -123,23 +128,40 @@ class LanguageModels:
         for size in range(ORDER, 0, -1):
             place = at[open_]
             grams = window_hashes(codes, size)[place - size + 1]
-            row = np.minimum(np.searchsorted(self.keys[size - 1], grams), len(self.keys[size - 1]) - 1)
-            hit = self.keys[size - 1][row] == grams
+            row, hit = _find(self.keys[size - 1], grams)
             result[open_[hit]] += np.log(self.probabilities[size - 1][row[hit]])
             open_, place = open_[~hit], place[~hit]
             if size == 1:
                 result[open_] += np.log(1e-6)  # a letter that no language has
             elif len(open_):
                 outer = window_hashes(codes, size - 1)[place - size + 1]
-                row = np.minimum(np.searchsorted(self.contexts[size - 1], outer), len(self.contexts[size - 1]) - 1)
-                hit = self.contexts[size - 1][row] == outer
+                row, hit = _find(self.contexts[size - 1], outer)
                 result[open_[hit]] += np.log(self.weights[size - 1][row[hit]])
         return result
 
 
-def _whole(strings: np.ndarray, size: int) -> list[str]:
-    """Strings of an array at their full size: numpy drops nothing but trailing NULs, which no word has."""
-    return [s.ljust(size) for s in strings.tolist()]
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in sorted keys, and whether it is there."""
+    row = np.searchsorted(keys, wanted)
+    hit = row < len(keys)
+    hit[hit] = keys[row[hit]] == wanted[hit]
+    return row, hit
+
+
+def sequence_table(counted: DataFrame) -> DataFrame:
+    """``key, lang, n, total, types`` for all letter sequences and their parts, from ``lang, gram, n``.
+
+    ``n`` counts a full sequence, and for a shorter one the different letters before it.
+    ``total`` and ``types`` are the sum and the number of the counts of sequences that continue it.
+    """
+    zero, parts = F.lit(0).cast("bigint"), None
+    for size in range(ORDER, 0, -1):
+        context = counted.groupBy("lang", F.substring("gram", 1, size - 1).alias("key")).agg(F.sum("n").alias("total"), F.count("n").alias("types"))
+        rows = counted.select("lang", F.col("gram").alias("key"), "n", zero.alias("total"), zero.alias("types"))
+        rows = rows.unionByName(context.select("lang", "key", zero.alias("n"), "total", "types"))
+        parts = rows if parts is None else parts.unionByName(rows)
+        counted = counted.groupBy("lang", F.substring("gram", 2, size - 1).alias("gram")).agg(F.count("n").alias("n"))
+    return parts.groupBy("key", "lang").agg(*(F.sum(c).alias(c) for c in ("n", "total", "types")))
 
 
 def _score_texts(model: LanguageModels, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,25 +192,46 @@ def _score_texts(model: LanguageModels, texts: pa.Array) -> tuple[np.ndarray, np
     return totals[:, :-1] / np.maximum(totals[:, -1:], 1), totals[:, -1]
 
 
-def _scores(docs: DataFrame, model: LanguageModels) -> DataFrame:
-    """``doc_id, lang, lang_pred, cross_entropy, score`` for every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+SCORE_SCHEMA = "doc_id bigint, lang string, calibrates boolean, lang_pred string, cross_entropy double, score double"
+
+
+def _score(models: LanguageModels, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        means, letters = _score_texts(models, batch.column("text"))
+        best = means.argmax(axis=1)
+        top = means[np.arange(len(best)), best]
+        certain = 1 / np.exp(np.minimum(letters, 50)[:, None] * (means - top[:, None])).sum(axis=1)
+        named = pa.array([models.languages[i] if n >= 1 else "und" for i, n in zip(best, letters)], pa.string())
+        columns = [*map(batch.column, ("doc_id", "lang", "calibrates")), named, pa.array(-top), pa.array(np.where(letters >= 1, certain, 0.0))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "calibrates", "lang_pred", "cross_entropy", "score"])
+
+
+def _parts_of(table: pa.Table) -> pa.Table:
+    """All parts of the letter sequences in a slice of texts."""
+    words = {w for text in table.column("text").cast(pa.large_binary()).to_pylist() for w in (text or b"").split()}
+    padded = [PAD + letters + " " for letters in map(_letters, words) if letters]
+    grams = {p[i : i + ORDER] for p in padded for i in range(len(p) - ORDER + 1)}
+    parts = sorted({g[a:b] for g in grams for a in range(ORDER) for b in range(a + 1, ORDER + 1)} | {""})
+    return pa.table({"slice": pa.array([table.column("slice")[0].as_py()] * len(parts), pa.int64()), "key": pa.array(parts, pa.string())})
+
+
+def _scores(docs: DataFrame, table: DataFrame, discounts: dict[str, list[float]], letters: int, shared_rows: int) -> DataFrame:
+    """Language and cross-entropy of every text (see :data:`SCORE_SCHEMA`)."""
+    if table.count() <= shared_rows:
+        shared = docs.sparkSession.sparkContext.broadcast(LanguageModels.build(discounts, letters, table.toArrow()))
+        return docs.mapInArrow(lambda batches: _score(shared.value, batches), SCORE_SCHEMA)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(total // SLICE_BYTES) + 1)))
+    wanted = dealt.select("slice", "text").groupBy("slice").applyInArrow(_parts_of, "slice bigint, key string")
+    found = wanted.join(table, "key")
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        for batch in slices(batches):
-            means, letters = _score_texts(models, batch.column("text"))
-            best = means.argmax(axis=1)
-            top = means[np.arange(len(best)), best]
-            certain = 1 / np.exp(np.minimum(letters, 50)[:, None] * (means - top[:, None])).sum(axis=1)
-            named = [models.languages[i] if n >= 1 else "und" for i, n in zip(best, letters)]
-            columns = [batch.column("doc_id"), batch.column("lang"), pa.array(named), pa.array(-top), pa.array(np.where(letters >= 1, certain, 0.0))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "lang_pred", "cross_entropy", "score"])
+    def score(texts: pa.Table, rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_score(LanguageModels.build(discounts, letters, rows), texts.combine_chunks().to_batches()))
 
-    return docs.mapInArrow(score, "doc_id bigint, lang string, lang_pred string, cross_entropy double, score double")
+    return dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score, SCORE_SCHEMA)
 
 
-def identify_languages(docs: DataFrame, training: Column, calibration: Column) -> DataFrame:
+def identify_languages(docs: DataFrame, training: Column, calibration: Column, shared_rows: int = SHARED_ROWS) -> DataFrame:
     """``doc_id, lang_pred, score, rejected``: the language of every text.
 
     ``training`` and ``calibration`` select the rows whose ``lang`` may be learned from and
@@ -201,16 +244,23 @@ def identify_languages(docs: DataFrame, training: Column, calibration: Column) -
     labelled = rows.where("trains and lang is not null and text is not null")
     counted = labelled.select("text", "lang").mapInArrow(_count_grams, "lang string, gram string, n bigint")
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    frequent = totals.withColumn("place", place).where(F.col("place") <= MAX_GRAMS).select("lang", "gram", "n").collect()
-    if not frequent:
+    table = materialize(sequence_table(materialize(totals, "letter-sequences")), "language-models")
+    seen = table.where("n > 0").groupBy("lang", F.length("key").alias("size"))
+    seen = seen.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+    if not seen:
         unknown = [F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")]
         return rows.select("doc_id", *unknown)
-    model = LanguageModels.fit([tuple(r) for r in frequent])
-    usual = _scores(labelled.where("calibrates").select("doc_id", "text", "lang"), model).where("lang_pred = lang")
+    discounts = {r["lang"]: [0.5] * ORDER for r in seen}
+    for r in seen:
+        if r["once"] and r["twice"]:
+            discounts[r["lang"]][r["size"] - 1] = r["once"] / (r["once"] + 2 * r["twice"])
+    letters = table.where((F.length("key") == 1) & (F.col("n") > 0)).select("key").distinct().count()
+    calibrates = F.coalesce(F.expr("trains and calibrates and lang is not null and text is not null"), F.lit(False))
+    texts = rows.select("doc_id", "text", "lang", calibrates.alias("calibrates"))
+    scored = materialize(_scores(texts, table, discounts, letters, shared_rows), "language-scores")
+    usual = scored.where("calibrates and lang_pred = lang")
     spread = F.coalesce(F.stddev("cross_entropy"), F.lit(0.0))
     limits = usual.groupBy("lang").agg((F.avg("cross_entropy") + REJECT_AT * spread).alias("limit")).collect()
     limit = F.create_map(*[F.lit(x) for r in limits for x in (r["lang"], r["limit"])]) if limits else None
     far = F.col("cross_entropy") > F.try_element_at(limit, "lang_pred") if limits else F.lit(False)
-    scored = _scores(rows.select("doc_id", "text", "lang"), model)
     return scored.select("doc_id", "lang_pred", "score", F.coalesce(far, F.lit(False)).alias("rejected"))

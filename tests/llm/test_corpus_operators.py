@@ -228,6 +228,23 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_language_models_keep_every_letter_sequence(spark):
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choice(letters[i % 2 * 150 :][:250]) for _ in range(2000)), "xy"[i % 2]) for i in range(120)]
+    docs = spark.createDataFrame(rows + [(None, None, "x"), (121, "12 !", None)], "doc_id bigint, text string, lang string")
+    counted = docs.where("text is not null and lang is not null").select("text", "lang").mapInArrow(language_id._count_grams, "lang string, gram string, n bigint")
+    table = language_id.sequence_table(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    kept = table.where("length(key) = 4 and n > 0").groupBy("lang").count().collect()
+    padded = [(lang, "   " + text + " ") for _, text, lang in rows]
+    assert {r["lang"]: r["count"] for r in kept} == Counter(lang for lang, _ in {(lang, p[i : i + 4]) for lang, p in padded for i in range(len(p) - 3)})
+    whole, joined = (
+        sorted(language_id.identify_languages(docs, F.col("doc_id") < 80, F.col("doc_id") < 40, limit).collect(), key=str) for limit in (10**9, 0)
+    )
+    assert [r[:2] + r[3:] for r in whole] == [r[:2] + r[3:] for r in joined]
+    assert [r["score"] for r in whole] == pytest.approx([r["score"] for r in joined])
+
+
 def test_sources_reach_their_target_shares(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 10 > 0, "large").alias("source"), F.lit(1).alias("copies")
