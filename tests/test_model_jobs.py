@@ -41,7 +41,8 @@ def test_assignments_and_sweep_agree(spark, sf_small):
 
     sweep = {r["k"]: r["silhouette"] for r in emails.email_cluster_sweep(spark, sf_small).collect()}
     assert sorted(sweep) == [2, 3, 4, 5]
-    vectors = emails.email_vectors(spark, sf_small)
+    rows = emails._terms(spark, sf_small)
+    vectors = emails.email_vectors(rows, emails._weights(rows).orderBy("term_index").collect())
     assigned = emails.email_cluster_assignments(spark, sf_small).join(vectors, emails.EMAIL_COLUMNS)
     for k, value in sweep.items():
         again = silhouette(assigned.filter(F.col("k") == k), "cluster", "vector").first()["silhouette"]
