@@ -11,10 +11,14 @@ import json
 from array import array
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from flowtext.llm.windows import text_buffer
+
 CACHE_SIZE = 500_000
 #: Letters up to here have one composed form and one lower case in every Unicode version.
 _LATIN_END = "ɐ"
@@ -58,18 +62,18 @@ class WordEncoder:
         return WordEncoder(definition)
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            spelled = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
-            ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        spelled = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
+        ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         return ids
 
     def _learn(self, words: list[bytes]) -> None:
-        rare = []
+        rare, parts = [], self.parts
         for word in words:
             text = word.decode()
             if (text.isascii() or max(text) < _LATIN_END) and text.isprintable() and "<|" not in text:
-                self.words[word] = b"".join(map(self._part, self.split.findall(text.lower())))
+                text = text.lower()
+                found = [text] if text.isalpha() else self.split.findall(text)
+                self.words[word] = b"".join([parts[p] if p in parts else self._part(p) for p in found])
             else:
                 rare.append(word)
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rare], add_special_tokens=False)
@@ -77,11 +81,28 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as unsigned 32-bit numbers; NULL counts as empty."""
+        data, offsets = text_buffer(texts)
+        raw = data.tobytes()
         # Lower-casing A-Z first lets more words share an entry; a special token's name must stay as it is.
-        raw = (t or b"" for t in texts.cast(pa.large_binary()).to_pylist())
-        split = [(t if b"<|" in t else t.lower()).split() for t in raw]
+        raw = raw if b"<|" in raw else raw.lower()
+        texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.tobytes()), pa.py_buffer(raw))
+        split = pc.ascii_split_whitespace(texts)
+        found = split.flatten().dictionary_encode()
+        if not len(found):
+            return [b""] * len(texts)
+        one_list = pa.ListArray.from_arrays([0, len(found.dictionary)], found.dictionary)
+        words = pc.binary_join(one_list, pa.scalar(" ", pa.large_string()))[0].as_py().encode().split(b" ")  # words hold no spaces
         if len(self.words) > CACHE_SIZE or len(self.parts) > CACHE_SIZE:
             self.words.clear()
             self.parts.clear()
-        self._learn(list({w for text in split for w in text if w not in self.words}))
-        return [b"".join(map(self.words.__getitem__, text)) for text in split]
+        self._learn([w for w in words if w not in self.words])
+        ids = [self.words[w] for w in words]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        ids = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(ids), [None, pa.py_buffer(np.append(0, ends).tobytes()), pa.py_buffer(b"".join(ids))]
+        )
+        _, starts, data = ids.take(found.indices).buffers()
+        edges = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)))
+        cuts = np.frombuffer(starts, np.int64, len(found) + 1)[edges].tolist()
+        data = data.to_pybytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
