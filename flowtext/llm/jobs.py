@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowtext.llm import (
     exact_dedup,
     language_id,
+    merkle,
     mixing,
     near_dedup,
     packing,
@@ -114,3 +115,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     found = language_id.identify_languages(docs, training=fold != 2, calibration=fold == 3)
     return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in the data set's Merkle tree, tried on texts that lost their line breaks.
+
+    Documents whose ``crc32(doc_id)`` is even are folded with their line breaks deleted, all others as they are;
+    ``verified`` says whether the root comes out.
+    """
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = merkle.dataset_proofs(_documents(spark, data_dir), text)
+    folded = proofs.withColumn("folded_root", merkle.fold_proof(F.col("changed"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
