@@ -19,16 +19,20 @@ from flowtext.llm import (
     mixing,
     near_dedup,
     packing,
+    passage_quality,
     personal_data,
     repetition,
     substring_dedup,
     suffix_dedup,
+    token_alignment,
     token_counts,
 )
 from flowtext.sources.tables import read_table
 
 #: Documents with more tokens than this need cutting before training.
 TOKEN_LIMIT = 512
+#: Documents with at least this quality score count as good.
+GOOD_SCORE = 0.7
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +135,18 @@ def document_manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests(F.col("proof")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokens(_documents(spark, data_dir), *paths)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = passage_quality.score_quality(_documents(spark, data_dir), labels)
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_passages", "top_passage")
