@@ -20,6 +20,7 @@ from flowtext.functions.casts import (
     int_from_text,
     timestamp_from_text,
 )
+from flowtext.sources.tables import read_csv_header
 
 # Type words the dictionary uses; anything else is treated as nominal text.
 RECOGNISED_TYPES = ("nominal", "integer", "float", "binary", "timestamp")
@@ -61,19 +62,22 @@ def read_catalog_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
 
     The file is Latin-1 by default. Header names are matched after trimming
     and ignoring case (a ``Type `` header with a trailing space is common).
-    Row order is column order, so each row's position is its rank in file
-    order; the dictionary is one row per column and numbering it in one
-    window is cheap.
+    A ``No`` column gives the positions. Without one, row order is column
+    order, so each row's position is its rank in file order; the dictionary is
+    one row per column and numbering it in one window is cheap.
     """
-    raw = spark.read.csv(path, header=True, encoding=encoding, inferSchema=False)
+    raw = read_csv_header(spark, path, encoding)
     names = {c.strip().lower(): c for c in raw.columns}
     missing = [k for k in ("name", "type") if k not in names]
     if missing:
         raise CatalogError(f"catalog file lacks the columns {missing}")
     ordered = raw.withColumn("_order", F.monotonically_increasing_id())
+    position = F.row_number().over(Window.orderBy("_order"))
+    if "no" in names:
+        position = trimmed(F.col(f"`{names['no']}`"))
     desc = F.col(f"`{names['description']}`") if "description" in names else F.lit(None).cast("string")
     return ordered.select(
-        F.row_number().over(Window.orderBy("_order")).cast("bigint").alias("no"),
+        position.cast("bigint").alias("no"),
         F.col(f"`{names['name']}`").alias("name"),
         F.col(f"`{names['type']}`").alias("type"),
         desc.alias("description"),
