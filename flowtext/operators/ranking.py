@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtext.workspace import shared_root
+from flowtext.workspace import materialize, shared_root
 
 
 def capped_ranking(counts: DataFrame, key: str, count_col: str, cap: int, index_col: str = "index") -> DataFrame:
@@ -46,3 +46,22 @@ def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank_col: str
     """
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
+
+
+def with_neighbours(rows: DataFrame, order: str, value: str, ranges: int | None = None) -> DataFrame:
+    """Add ``previous`` and ``next``: the value of the row before and after in one order over all rows.
+
+    ``order`` is unique and never NULL. Rows are dealt into ordered ranges that are worked on
+    apart; only the first and last value of each range meet in one task. The result does not
+    depend on the number of ranges.
+    """
+    dealt = rows.repartitionByRange(ranges, order) if ranges else rows.repartitionByRange(order)
+    dealt = materialize(dealt.withColumn("range", F.spark_partition_id()), "ordered-ranges")
+    edges = dealt.groupBy("range").agg(F.min_by(value, order).alias("first"), F.max_by(value, order).alias("last"))
+    across, inside = Window.orderBy("range"), Window.partitionBy("range").orderBy(order)
+    edges = edges.select("range", F.lag("last").over(across).alias("before"), F.lead("first").over(across).alias("after"))
+    found = dealt.join(F.broadcast(edges), "range")
+    at_start, at_end = F.lag(order).over(inside).isNull(), F.lead(order).over(inside).isNull()
+    previous = F.when(at_start, F.col("before")).otherwise(F.lag(value).over(inside))
+    following = F.when(at_end, F.col("after")).otherwise(F.lead(value).over(inside))
+    return found.select(*rows.columns, previous.alias("previous"), following.alias("next"))

@@ -307,3 +307,13 @@ def _typed_select() -> str:
 
 # The whole typed flow table, one row per record.
 FLOW_LOAD_TYPED_SQL = _typed_select()
+
+#: Episodes of attack flows, from the typed records.
+ATTACK_EPISODES_SQL = f"""
+WITH r AS (SELECT srcip, dstip, epoch_us(Stime) AS t FROM ({FLOW_LOAD_TYPED_SQL})
+           WHERE Label = 1 AND srcip IS NOT NULL AND Stime IS NOT NULL),
+     o AS (SELECT *, coalesce(t - lag(t) OVER w > 1800000000, true)::INT AS opens FROM r WINDOW w AS (PARTITION BY srcip ORDER BY t)),
+     e AS (SELECT *, sum(opens) OVER (PARTITION BY srcip ORDER BY t ROWS UNBOUNDED PRECEDING) AS episode FROM o)
+SELECT srcip, make_timestamp(min(t)) AS started_at, make_timestamp(max(t)) AS last_at, count(*) AS flows, count(DISTINCT dstip) AS targets
+FROM e GROUP BY srcip, episode
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowtext import workspace
 from flowtext.functions.hashing import hash_split_label
 from flowtext.operators import cleaning, profiling
+from flowtext.operators.sessions import session_summaries
 from flowtext.sources import catalog as flow_catalog
 from flowtext.sources.tables import read_table
 
@@ -136,6 +137,20 @@ def protocol_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distinct_count(typed_flows(spark, data_dir), "proto", alias="protos")
 
 
+EPISODE_GAP_SECONDS = 30 * 60
+
+
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack flows of each source host, grouped into episodes with no pause of over 30 minutes.
+
+    ``(srcip, started_at, last_at, flows, targets)`` from all records, repeats included;
+    ``targets`` counts the hosts that were attacked.
+    """
+    attacks = typed_flows(spark, data_dir).where(F.col("Label") == 1).select("srcip", "Stime", "dstip")
+    episodes = session_summaries(attacks, "srcip", "Stime", "dstip", EPISODE_GAP_SECONDS)
+    return episodes.withColumnsRenamed({"events": "flows", "members": "targets"})
+
+
 def category_index(flows: DataFrame, cols=CATEGORY_COLUMNS) -> DataFrame:
     """``(column_name, value, rows, code)``: codes 0.. by falling frequency, ties by value.
 
