@@ -14,6 +14,7 @@ import argparse
 import inspect
 import sys
 
+from flowtext import workspace
 from flowtext.plans import documents, embeddings, emails, flow_models, flows, posts, scores, sentiment
 
 MODULES = (flows, flow_models, scores, posts, sentiment, emails, documents, embeddings)
@@ -55,6 +56,7 @@ def main(argv=None) -> int:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=80)
+    workspace.remove_intermediates(spark)
     return 0
 
 

@@ -45,8 +45,8 @@ ENGLISH_STOP_WORDS = (
 STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 
 ASCII_TERM = r"[a-z0-9_]+"
-UNICODE_WORD = r"[\p{L}\p{N}_]+"
-CLOUD_TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
+UNICODE_WORD = r"[\p{L}\p{Nd}_]+"
+CLOUD_TOKEN = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']*"
 ALL_DIGITS = r"^\p{Nd}+$"
 
 

@@ -62,7 +62,7 @@ def flow_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flow table and return it."""
-    return workspace.materialize(typed_flows(spark, data_dir), "typed_flows")
+    return workspace.publish(typed_flows(spark, data_dir), "typed_flows")
 
 
 def flow_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def flow_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     is much smaller than the input.
     """
     records, catalog = raw_flows(spark, data_dir)
-    quarantine = workspace.materialize(
+    quarantine = workspace.publish(
         flow_catalog.type_rejects(records, catalog), "flow_type_quarantine"
     )
     return flow_catalog.reject_counts(quarantine.drop("failed_columns"), catalog)
@@ -81,7 +81,7 @@ def flow_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned flow table and return it."""
-    return workspace.materialize(cleaned_flows(spark, data_dir), "clean_flows")
+    return workspace.publish(cleaned_flows(spark, data_dir), "clean_flows")
 
 
 def _copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,10 +285,7 @@ def split_flows(flows: DataFrame, fraction: float = FLOW_TRAIN_FRACTION, seed: i
 def flow_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 70/30 train and test parts of the cleaned flows; report rows per part."""
     parts = split_flows(cleaned_flows(spark, data_dir))
-    path = workspace.new_table_path(spark, "flow_split")
-    workspace.write_table(parts, path, partition_by=["split"])
-    written = spark.read.parquet(path)
-    return written.groupBy("split").agg(F.count("*").alias("rows"))
+    return workspace.publish(parts, "flow_split", partition_by=["split"]).groupBy("split").agg(F.count("*").alias("rows"))
 
 
 def flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,13 +41,13 @@ def valid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned post table and return it."""
-    return workspace.materialize(cleaned_posts(spark, data_dir), "clean_posts")
+    return workspace.publish(cleaned_posts(spark, data_dir), "clean_posts")
 
 
 def post_label_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine cleaned posts with an invalid category; count them per stored text."""
     rejected = with_class(cleaned_posts(spark, data_dir)).filter(F.col("class").isNull()).drop("class")
-    quarantine = workspace.materialize(rejected, "post_label_quarantine")
+    quarantine = workspace.publish(rejected, "post_label_quarantine")
     return quarantine.groupBy("category").agg(F.count("*").alias("rows"))
 
 
@@ -104,9 +104,7 @@ def split_posts(posts: DataFrame) -> DataFrame:
 def post_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test parts of the validly labelled posts; rows per part."""
     parts = split_posts(valid_posts(spark, data_dir))
-    path = workspace.new_table_path(spark, "post_split")
-    workspace.write_table(parts, path, partition_by=["split"])
-    return spark.read.parquet(path).groupBy("split").agg(F.count("*").alias("rows"))
+    return workspace.publish(parts, "post_split", partition_by=["split"]).groupBy("split").agg(F.count("*").alias("rows"))
 
 
 def cloud_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def post_drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     header = F.coalesce(is_header(), F.lit(False))
     bad_label = ~header & sentiment_class(F.col("category")).isNull()
     flagged = lines.withColumn("_header", header).withColumn("_bad", bad_label)
-    workspace.materialize(
+    workspace.publish(
         flagged.filter(F.col("_header") | F.col("_bad")).withColumn(
             "reason", F.when(F.col("_header"), F.lit("header")).otherwise(F.lit("invalid_category"))
         ).drop("_header", "_bad"),

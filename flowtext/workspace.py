@@ -5,6 +5,11 @@ stream state) write below the shared folder named by ``spark.checkpoint.dir``.
 On a cluster that setting must point at shared storage (HDFS, object store);
 the library only falls back to a fresh temporary folder when Spark runs in
 local mode and the setting is absent.
+
+Tables for later use are published under a name. Each version has a folder of its own, and a
+small file names the current one; it is replaced in one step, so readers always find a whole
+table, and those that still read the version before can finish. Intermediate tables have
+random names, and :func:`remove_intermediates` deletes those of the running process.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 _LOCAL_FALLBACK: dict[int, str] = {}
+_INTERMEDIATES: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,5 +69,43 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
+    _INTERMEDIATES.append(path)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written; returns their number.
+
+    Results that have not been written or collected may still need them.
+    """
+    removed = 0
+    while _INTERMEDIATES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_INTERMEDIATES.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
+
+
+def _published_root(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/flowtext/tables/{name}"
+
+
+def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the table called ``name`` and return it; readers see the new version as a whole."""
+    spark, root, version = df.sparkSession, _published_root(df.sparkSession, name), uuid.uuid4().hex
+    write_table(df, f"{root}/{version}", partition_by)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    written, current = hadoop.Path(f"{root}/{version}.txt"), hadoop.Path(f"{root}/current.txt")
+    out = written.getFileSystem(conf).create(written)
+    out.write(bytearray(version.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(written.toUri(), conf).rename(written, current, options)
+    return spark.read.parquet(f"{root}/{version}")
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of the table that was published as ``name``."""
+    root = _published_root(spark, name)
+    return spark.read.parquet(f"{root}/{spark.read.text(f'{root}/current.txt').first()[0]}")
