@@ -7,7 +7,8 @@ costs a little shuffling and never changes a result.
 
 Texts are equal when they are identical after lower-casing A-Z; NULL counts as empty.
 Of equal texts the row with the largest ``doc_id`` stays. Rows that repeat a
-``doc_id`` and its text share one verdict in :func:`copy_ledger`, and
+``doc_id`` and its text share one verdict in :func:`copy_ledger`, as do rows without an id
+(they are kept if no row with an id has their text), and
 :func:`drop_exact_copies` returns one of them. An empty table gives an empty result.
 """
 
@@ -75,7 +76,7 @@ def copy_ledger(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
     )
     members = several.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
     return single.unionByName(members).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 

@@ -18,10 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtext.workspace import materialize
+
 #: Larger rates are drawn as sums of Poisson numbers with at most this mean, for which 64 steps
 #: reach a probability of 1 within the precision of a double.
 LARGEST_MEAN = 8.0
 STEPS = 64
+#: Up to so many sources, their rates are sent to all tasks: half a kilobyte for each.
+SHARED_SOURCES = 20_000
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
@@ -68,11 +72,13 @@ def mix_sources(
     """Documents repeated (or left out) so that each source has its target share, in random order.
 
     ``targets`` has ``source, weight``. The result has the columns of ``docs``; name a
-    ``copy_column`` to number the copies of each document from 1.
+    ``copy_column`` to number the copies of each document from 1; it replaces one of that name.
     """
-    rates = repetition_rates(source_sizes(docs), targets, growth)
+    rates = materialize(repetition_rates(source_sizes(docs), targets, growth), "repetition-rates")
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     tables = rates.select(F.col("source").alias("of"), draws.alias("draws"), _cumulative(F.col("rate") / draws).alias("below"))
+    if rates.count() <= SHARED_SOURCES:  # texts then need not be sorted by source
+        tables = F.broadcast(tables)
     rows = docs.select(F.struct(*docs.columns).alias("document")).join(
         tables, F.col("document.source").eqNullSafe(F.col("of"))
     )
@@ -91,5 +97,6 @@ def mix_sources(
         .repartition("place")
         .sortWithinPartitions("place")
     )
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c != copy_column]
     named = [] if copy_column is None else [F.col("copy").alias(copy_column)]
-    return dealt.select("document.*", *named)
+    return dealt.select(*kept, *named)

@@ -12,6 +12,9 @@ the histogram is small however large the corpus is, and the plan is made from it
 4. Short pieces fill what is left, longest first, each into the fullest sequence that
    still holds it.
 
+Two plans are made: pieces are long from an eighth of a sequence on, or only from half of one.
+The plan with fewer sequences is used.
+
 Spark numbers the pieces of each length and looks up their places. NULL and empty texts
 consist of the end token only. Rows that repeat a document are packed each for itself.
 An empty table gives an empty result.
@@ -208,27 +211,30 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY, groups: in
     that length numbered from ``first_rank`` to before ``end_rank``: the i-th of them goes to
     sequence ``sequence + i % width``, at ``place + length * (i // width)``.
     """
-    plan = _Plan(histogram, capacity)
-    plan.long_pieces(max(int(capacity * LONG_SHARE), 1), groups)
-    plan.short_pieces()
-    return plan.rows
+    plans = []
+    for smallest in (max(int(capacity * LONG_SHARE), 1), capacity // 2 + 1):
+        plan = _Plan(histogram, capacity)
+        plan.long_pieces(smallest, groups)
+        plan.short_pieces()
+        plans.append(plan)
+    return min(plans, key=lambda p: p.sequences).rows
 
 
 def _ranked(pieces: DataFrame, rows: int) -> DataFrame:
-    """Number the pieces of each length from 0, in slices, so that a common length is no single task's work."""
+    """``row, length, rank``: number the pieces of each length from 0, in slices, so that a common length is no single task's work."""
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(rows // SLICE_ROWS + 1))
-    sliced = pieces.withColumn("slice", part)
+    sliced = pieces.select(F.struct(*pieces.columns).alias("row"), "length", part.alias("slice"))
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sliced.groupBy("length", "slice").agg(F.count(F.lit(1)).alias("in_slice"))
     offsets = sizes.select("length", "slice", F.coalesce(F.sum("in_slice").over(before), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece"))
+    number = F.row_number().over(Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece"))
     ranked = sliced.withColumn("number", number).join(offsets, ["length", "slice"])
-    return ranked.withColumn("rank", F.col("before") + F.col("number") - 1).drop("slice", "number", "before")
+    return ranked.select("row", "length", (F.col("before") + F.col("number") - 1).alias("rank"))
 
 
 def best_fit_pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, piece, length``."""
-    pieces = materialize(pieces, "token-pieces")
+    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, piece, length``; other columns stay."""
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "token-pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = pieces.sparkSession.createDataFrame(packing_plan(histogram, capacity, groups), PLAN_SCHEMA)
     ranked = _ranked(pieces, sum(histogram.values()))
@@ -236,7 +242,7 @@ def best_fit_pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GRO
     i = F.col("rank") - F.col("first_rank")
     layer = F.floor(i / F.col("width"))
     return ranked.alias("p").join(F.broadcast(plan).alias("r"), inside).select(
-        *[F.col(f"p.{c}") for c in pieces.columns],
+        "p.row.*",
         (F.col("sequence") + i % F.col("width")).alias("sequence_id"),
         (F.col("place") + F.col("p.length") * layer).alias("offset"),
     )

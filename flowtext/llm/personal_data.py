@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +118,11 @@ def _spaced_numbers(text: str, taken: list[Span]) -> list[tuple[str | None, int,
         return []
     busy, found = [(start, end) for _, start, end in taken], []
     for kind, pattern in SPACED:
-        for m in pattern.finditer(text):
+        busy.sort()
+        starts, reached = [a for a, _ in busy], [0, *accumulate((b for _, b in busy), max)]
+        for m in pattern.finditer(text):  # matches of one pattern never overlap
             start, end = m.span()
-            if end - start >= 8 and " " in m[0] and all(end <= a or b <= start for a, b in busy):
+            if end - start >= 8 and " " in m[0] and reached[bisect_left(starts, end)] <= start:
                 found.append((kind, start, end))
                 busy.append((start, end))
     return found

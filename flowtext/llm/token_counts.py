@@ -6,7 +6,7 @@ two tiers: a table of the corpus's frequent pieces, broadcast to all tasks, and
 in every Python worker that encodes each missing piece once. The frequent pieces are
 found with mergeable frequent-item sketches, so only sketches are shuffled.
 
-The table and the caches have a fixed size and only save time: every length is what
+The table and the caches hold a fixed number of short pieces and only save time: every length is what
 the tokenizer library itself returns for the piece. NULL and empty texts have no
 tokens. Repeated rows are counted row by row.
 """
@@ -26,6 +26,8 @@ from flowtext.llm.windows import slices
 
 TABLE_SIZE = 8_192
 CACHE_SIZE = 200_000
+#: Longer pieces (texts in scripts without spaces, minified code) are encoded each time they occur.
+PIECE_LETTERS = 64
 SKETCH_GROUPS = 64
 #: White space of two or more characters, with the word after it, is encoded in one piece.
 _GAP = re.compile(r"(\s{2,}\S*)")
@@ -38,6 +40,7 @@ def frequent_pieces(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
     pieces = docs.select(
         F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"), F.explode(F.split("text", " ")).alias("piece")
     )
+    pieces = pieces.where(F.length("piece") < PIECE_LETTERS)
     parts = pieces.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {4 * size})").alias("sketch"))
     merged = parts.groupBy(F.pmod("part", F.lit(1))).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
     rows = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {size}))")).collect()
@@ -94,6 +97,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
                 missing = list({p for text in texts for p in text if p not in known})
             known.update(zip(missing, _lengths(local, missing)))
             n_tokens = [sum(map(known.__getitem__, text)) for text in texts]
+            for piece in missing:
+                if len(piece) > PIECE_LETTERS:
+                    del known[piece]
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"), "n_tokens": pa.array(n_tokens, pa.int64())}
             )

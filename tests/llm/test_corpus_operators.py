@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -269,3 +271,49 @@ def test_empty_and_odd_tables_pass_every_stage(spark, texts):
         exact_dedup.copy_ledger(nothing), token_counts.count_tokens(nothing, path), language_id.identify_languages(nothing, F.lit(True), F.lit(True)),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("low, high", [(1200, 4096), (1300, 2100), (1, 4096), (1, 600)])
+def test_packing_needs_no_more_sequences_than_best_fit(low, high):
+    rng, free, count = random.Random(low), [], 0
+    lengths = [rng.randint(low, high) for _ in range(20_000)]
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(free, length)
+        left = free.pop(at) if at < len(free) else packing.CAPACITY
+        count += left == packing.CAPACITY
+        bisect.insort(free, left - length)
+    plan = packing.packing_plan(dict(Counter(lengths)))
+    assert max(sequence + width for _, _, _, width, sequence, _ in plan) <= count
+
+
+def test_long_pieces_without_spaces_are_counted_but_not_kept(spark):
+    texts = ["".join(chr(0x4E00 + (i * j) % 900) for j in range(3000)) for i in range(1, 30)] + ["x" * 64, "x" * 63, "short"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(documents(spark, texts), path).collect()}
+    assert got == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert max(map(len, token_counts.frequent_pieces(documents(spark, texts)))) < token_counts.PIECE_LETTERS
+
+
+def test_a_long_table_of_numbers_takes_little_time():
+    table = "\n".join(f"{i} {i * 7 % 1000} {i * 31 % 977} {i % 89}" for i in range(60_000))  # about 1 MB
+    began = time.process_time()
+    found = list(personal_data.candidates(table, personal_data.pattern_spans(table)))
+    assert time.process_time() - began < 30 and len(found) > 1000
+
+
+def test_own_columns_may_have_any_name(spark):
+    names = ["slice", "number", "before", "rank", "row", "offset", "copy", "source"]
+    docs = spark.range(30).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), *[F.lit("own").alias(n) for n in names])
+    pieces = docs.select("*", F.lit(0).alias("piece"), (F.col("doc_id") + 1).alias("length"))
+    packed = packing.best_fit_pack(pieces, capacity=64).collect()
+    assert len(packed) == 30 and {r["slice"] for r in packed} == {"own"} and len({(r["sequence_id"], r["offset"]) for r in packed}) == 30
+    targets = mixing.tempered_targets(mixing.source_sizes(docs))
+    mixed = mixing.mix_sources(docs, targets, copy_column="copy")
+    assert sorted(mixed.columns) == sorted(docs.columns) and mixed.count() > 0
+
+
+def test_copies_without_ids_stay_unless_a_row_with_an_id_has_their_text(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "A"), (None, "b"), (3, "b")], "doc_id bigint, text string")
+    got = exact_dedup.copy_ledger(docs, blocks=1).collect()
+    assert sorted((r["keep_id"] or 0, r["doc_id"] or 0, r["kept"]) for r in got) == [(0, 0, True), (0, 0, True), (3, 0, False), (3, 3, True)]
