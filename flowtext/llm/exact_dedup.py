@@ -1,8 +1,8 @@
 """Exact de-duplication that shuffles only rows whose text may occur again.
 
-Pass 1 counts small fingerprints of all texts and keeps those seen twice in a Bloom
-filter of 64-bit blocks. Pass 2 tests every row against the filter: rows that miss it
-are unique and pass straight through, only the others are grouped. A false positive
+Pass 1 counts the 64-bit hashes of all texts and keeps those seen twice in a Bloom filter,
+whose size follows their number. Pass 2 tests every row against the filter: rows that miss
+it are unique and pass straight through, only the others are grouped. A false positive
 costs a little shuffling and never changes a result.
 
 Texts are equal when they are identical after lower-casing A-Z; NULL counts as empty.
@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtext.llm.joins import flag_members, join_groups
 from flowtext.workspace import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Blocks of the Bloom filter. It never has more rows than that, 16 bytes each, so it can be broadcast.
-FILTER_BLOCKS = 1 << 20
 
 
 def normalized_text(text: Column) -> Column:
@@ -31,42 +30,22 @@ def normalized_text(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def _block(h: Column, blocks: int) -> Column:
-    return F.pmod(h, F.lit(blocks))
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """The values of column ``h`` that occur more than once, as a written table."""
+    return materialize(hashes.groupBy("h").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("h"), "repeated-hashes")
 
 
-def _bits(h: Column) -> Column:
-    """Two bits of a block, taken from the hash's high end, which does not choose the block."""
-    first, second = F.shiftrightunsigned(h, 58), F.shiftrightunsigned(h, 52).bitwiseAND(F.lit(63))
-    bit = lambda i: F.expr("1L").cast("bigint") * F.pow(F.lit(2.0), i).cast("bigint")
-    return bit(first % 62).bitwiseOR(bit(second % 62))
-
-
-def repeated_filter(hashes: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
-    """Bloom filter ``(block, filter_bits)`` of the values in column ``h`` that may occur twice."""
-    seen = hashes.select(_block(F.col("h"), blocks).alias("block"), _bits(F.col("h")).alias("bits"))
-    twice = seen.groupBy("block", "bits").count().where("count > 1")
-    return twice.groupBy("block").agg(F.bit_or("bits").alias("filter_bits"))
-
-
-def with_repeat_flag(rows: DataFrame, repeated: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
-    """Add ``maybe_repeated``: false only for rows whose hash ``h`` occurs once."""
-    bits = _bits(F.col("h"))
-    hit = F.coalesce(F.col("filter_bits").bitwiseAND(bits) == bits, F.lit(False))
-    tested = rows.withColumn("block", _block(F.col("h"), blocks)).join(F.broadcast(repeated), "block", "left")
-    return tested.withColumn("maybe_repeated", hit).drop("block", "filter_bits")
-
-
-def copy_ledger(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
+def copy_ledger(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """For every row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     ``keep_id`` is the largest ``doc_id`` with an equal text, ``group_size`` the number of
-    rows with that text, ``text_sha256`` the hash of the normalised text.
+    rows with that text, ``text_sha256`` the hash of the normalised text. ``blocks`` sets the
+    filter's size, which otherwise follows the number of repeated texts.
     """
     prints = materialize(
         docs.select("doc_id", F.sha2(normalized_text(F.col("text")), 256).alias("text_sha256")), "text-prints"
     ).withColumn("h", F.xxhash64("text_sha256"))
-    tested = with_repeat_flag(prints, repeated_filter(prints, blocks), blocks)
+    tested = flag_members(prints, _repeated(prints), "maybe_repeated", blocks)
     single = tested.where(~F.col("maybe_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "text_sha256"
     )
@@ -74,18 +53,19 @@ def copy_ledger(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
     groups = several.groupBy("text_sha256").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
-    members = several.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
+    members = join_groups(several, materialize(groups, "text-groups"), "text_sha256", "group_size")
+    members = members.select("doc_id", "keep_id", "group_size", "text_sha256")
     return single.unionByName(members).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
-def drop_exact_copies(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """One row of ``docs`` for each distinct normalised text, all columns unchanged."""
     text = normalized_text(F.col("text"))
-    repeated = repeated_filter(docs.select(F.xxhash64(text).alias("h")), blocks)
+    repeated = _repeated(docs.select(F.xxhash64(text).alias("h")))
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64(text).alias("h"))
-    tested = with_repeat_flag(rows, repeated, blocks)
+    tested = flag_members(rows, repeated, "maybe_repeated", blocks)
     single = tested.where(~F.col("maybe_repeated")).select("document")
     several = tested.where("maybe_repeated").groupBy(
         F.sha2(normalized_text(F.col("document.text")), 256).alias("text_sha256")

@@ -22,7 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtext.llm.joins import flag_members
 from flowtext.llm.windows import mix, range_hashes, slices, sliding_min, window_hashes
+from flowtext.workspace import materialize
 
 #: Text bytes for each bucket of the exchange: a bucket's runs fit into a task's memory with ease.
 BUCKET_BYTES = 48 << 20
@@ -147,8 +149,14 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, gram: int, ear
 
 
 def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``doc_id, text, ranges`` for every row of ``docs``; ``ranges`` has ``doc_id`` and two numbers."""
+    """``doc_id, text, ranges`` for every row of ``docs``; ``ranges`` has ``doc_id`` and two numbers.
+
+    Texts without ranges (NULL) stay where they are; only the others are shuffled to meet theirs.
+    """
     numbers = [c for c in ranges.columns if c != "doc_id"]
-    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct(*numbers)).alias("ranges"))
+    listed = materialize(ranges.groupBy("doc_id").agg(F.collect_list(F.struct(*numbers)).alias("ranges")), "text-ranges")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    return texts.join(listed, "doc_id", "left")
+    h = F.xxhash64("doc_id").alias("h")
+    tested = flag_members(texts.select("*", h), listed.select(h), "listed").drop("h")
+    plain = tested.where(~F.col("listed")).select("doc_id", "text", F.lit(None).cast(listed.schema["ranges"].dataType).alias("ranges"))
+    return plain.union(tested.where("listed").drop("listed").join(listed, "doc_id", "left"))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtext.llm.joins import join_groups
 from flowtext.llm.passages import repeated_runs, with_ranges
 from flowtext.llm.windows import mix, slices, text_buffer, window_hashes, words
 from flowtext.workspace import materialize
@@ -58,8 +59,11 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = found.where("repeated").select("doc_id", "first", "last")
     listed = with_ranges(docs, found.where("compare").select("doc_id", "first", "last")).where("ranges is not null")
     windows = materialize(listed.mapInArrow(lambda batches: _windows(batches, length), "doc_id bigint, at int, window bigint"), "windows")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    later = windows.join(earliest.where("earliest < latest"), "window").where("doc_id > earliest")
+    earliest = windows.groupBy("window").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count(F.lit(1)).alias("rows")
+    )
+    earliest = materialize(earliest.where("earliest < latest"), "repeated-windows")
+    later = join_groups(windows, earliest, "window", "rows").where("doc_id > earliest")
     return whole.union(later.select("doc_id", "at", F.col("at").alias("end")))
 
 

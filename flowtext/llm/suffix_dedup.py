@@ -33,31 +33,64 @@ LENGTH = 400
 ARRAY_BYTES = 2 << 20
 #: Stretches with one key and more bytes than this are split by longer keys.
 KEY_BYTES = 16 << 20
+#: Suffixes that are compared as strings at a time.
+SORTED_AT_ONCE = 1 << 16
 
 PART_SCHEMA = "doc_id bigint, first int, key bigint, starts int, text binary"
 RANGE_SCHEMA = "doc_id bigint, first int, last int"
 
 
-def suffix_order(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
-    """The ``wanted`` positions of a text in the order of their suffixes, up to ``depth`` bytes."""
-    size = len(text)
+def sort_suffixes(text: bytes, eight: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """``starts`` in the order of the ``depth`` bytes that follow each.
+
+    ``eight`` holds the eight bytes from each place on as one number. Large inputs are split by these numbers
+    first, as often as needed, so that no more than ``2 * SORTED_AT_ONCE`` strings exist at a time.
+    """
+    done, waiting = [], [(starts, 0)]  # parts in reverse order, each with the number of bytes that are equal in it
+    while waiting:
+        starts, at = waiting.pop()
+        if at >= depth or len(starts) <= 2 * SORTED_AT_ONCE:
+            done.append(np.array(sorted(starts.tolist(), key=lambda i: text[i + at : i + depth]), np.int64))
+            continue
+        numbers = eight[starts + at]
+        order = np.argsort(numbers, kind="stable")
+        starts, numbers = starts[order], numbers[order]
+        first = np.append(0, np.flatnonzero(numbers[1:] != numbers[:-1]) + 1)
+        large = np.diff(np.append(first, len(starts))) > SORTED_AT_ONCE
+        turn = first // SORTED_AT_ONCE
+        cut = np.append(True, large[1:] | large[:-1] | (turn[1:] != turn[:-1]))
+        parts = zip(np.split(starts, first[cut][1:]), (at + 8 * large[cut]).tolist())
+        waiting.extend(reversed(list(parts)))
+    return np.concatenate(done)
+
+
+def _smaller_than_next(text: np.ndarray) -> np.ndarray:
+    """For each place, and the end: whether the suffix there is smaller than its successor."""
     turns = np.flatnonzero(text[1:] != text[:-1])  # a suffix compares with its successor where the byte changes
-    next_turn = np.searchsorted(turns, np.arange(size))
-    smaller = np.zeros(size + 1, bool)
-    inside = next_turn < len(turns)
-    at = turns[next_turn[inside]]
-    smaller[:size][inside] = text[at] < text[at + 1]
+    rises = text[turns] < text[turns + 1]
+    lengths = np.diff(np.concatenate([[-1], turns, [len(text)]]))
+    return np.repeat(np.append(rises, False), lengths)
 
-    direct = np.flatnonzero(smaller)
-    until = np.append(direct, size)[np.searchsorted(direct, wanted)]  # induction starts from there
-    edges = np.zeros(size + 2, np.int64)
+
+def _reached(wanted: np.ndarray, direct: np.ndarray, size: int) -> np.ndarray:
+    """Places that the order of the ``wanted`` ones follows from: those up to the next directly sorted one."""
+    until = np.append(direct, size)[np.searchsorted(direct, wanted)]
+    edges = np.zeros(size + 2, np.int32)
     np.add.at(edges, wanted, 1)
     np.add.at(edges, until + 1, -1)
-    needed = np.cumsum(edges) > 0
+    return np.cumsum(edges, dtype=np.int32) > 0
+
 
-    letters = text.tobytes().decode("latin-1")
-    direct = direct[needed[direct]]
-    direct = np.array(sorted(direct.tolist(), key=lambda i: letters[i : i + depth]), np.int64)
+def suffix_order(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
+    """The ``wanted`` positions of a text in the order of their suffixes, up to ``depth`` bytes."""
+    size = len(text)
+    smaller = _smaller_than_next(text)
+    direct = np.flatnonzero(smaller)
+    needed = _reached(wanted, direct, size)
+
+    padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)])
+    eight = np.ndarray(size + depth, ">u8", padded, strides=(1,))
+    direct = sort_suffixes(text.tobytes(), eight, direct[needed[direct]], depth)
     bounds = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
 
@@ -93,15 +126,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     """Length of the common prefix of each neighbouring pair in a suffix order, ``depth`` at most."""
     padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)])
     eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    a, b = order[:-1], order[1:]
-    lengths = np.full(len(a), depth, np.int64)
-    alive = np.arange(len(a))
-    for at in range(0, depth, 8):
-        differ = eight[a[alive] + at] ^ eight[b[alive] + at]
-        ended = differ != 0
-        low = differ[ended] & (~differ[ended] + np.uint64(1))
-        lengths[alive[ended]] = np.minimum(at + np.log2(low.astype(np.float64)).astype(np.int64) // 8, depth)
-        alive = alive[~ended]
+    lengths = np.full(max(len(order) - 1, 0), depth, np.int64)
+    for start in range(0, len(lengths), SORTED_AT_ONCE):
+        alive = np.arange(start, min(start + SORTED_AT_ONCE, len(lengths)))
+        for at in range(0, depth, 8):
+            differ = eight[order[alive] + at] ^ eight[order[alive + 1] + at]
+            ended = differ != 0
+            low = differ[ended] & (~differ[ended] + np.uint64(1))
+            lengths[alive[ended]] = np.minimum(at + np.log2(low.astype(np.float64)).astype(np.int64) // 8, depth)
+            alive = alive[~ended]
     return lengths
 
 
