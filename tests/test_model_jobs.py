@@ -62,3 +62,20 @@ def test_sentiment_report_and_drop_scoring(spark, sf_small):
     lines = sentiment.landed_post_lines(spark, sf_small)
     expected = lines.filter(~F.coalesce(sentiment.is_header(), F.lit(False)) & F.col("clean_text").isNotNull()).count()
     assert sum(r["scored"] for r in scored) == expected
+
+
+def test_source_flags_type_each_record_once(spark, tmp_path, monkeypatch):
+    names = {"srcip": "nominal", "proto": "nominal", "state": "nominal", "service": "nominal", "dur": "float",
+             "attack_cat": "nominal", "Label": "binary"}
+    catalog = [(i, name, kind) for i, (name, kind) in enumerate(names.items(), 1)]
+    spark.createDataFrame(catalog, "no int, name string, type string").write.parquet(str(tmp_path / "flow_catalog.parquet"))
+    # Made-up flow records for the test: long flows are attacks, and one host sends a record without a duration.
+    records = [(f"10.0.0.{i % 2}", "tcp" if i % 3 else "udp", "CON" if i % 5 else "FIN", "dns" if i % 7 else "-",
+                str(i + 0.5), "Exploits" if i >= 100 else None, str(int(i >= 100))) for i in range(200)]
+    records.append(("10.0.0.9", "tcp", "CON", "dns", "n/a", None, "0"))
+    spark.createDataFrame(records, [f"_c{i}" for i in range(7)]).write.parquet(str(tmp_path / "flow_records.parquet"))
+    typed, calls = flows.typed_flows, []
+    monkeypatch.setattr(flows, "typed_flows", lambda *args: calls.append(args) or typed(*args))
+    got = {r["srcip"]: (r["flows"], r["unscored"]) for r in flow_models.source_attack_flags(spark, str(tmp_path)).collect()}
+    assert got == {"10.0.0.0": (100, 0), "10.0.0.1": (100, 0), "10.0.0.9": (1, 1)}
+    assert len(calls) == 1
