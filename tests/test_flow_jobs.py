@@ -127,3 +127,16 @@ def test_source_flags_count_every_record(spark, sf_small):
     }
     assert {k: (v["flows"], v["unscored"]) for k, v in got.items()} == want
     assert all(v["flagged"] + v["unscored"] <= v["flows"] for v in got.values())
+
+
+def test_cleaning_computes_each_value_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    typed = spark.range(20).select(F.lit("Worms").alias("attack_cat"), counted("id").alias("sbytes"))
+    assert len(cleaning.clean_flows(typed).collect()) == 20
+    assert calls.value == 20
