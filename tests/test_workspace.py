@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowtext import workspace
 from flowtext.functions.text import cloud_tokens, unicode_words
 from flowtext.operators import metrics
-from flowtext.plans import flows
+from flowtext.plans import flow_models, flows
 
 
 def test_jobs_publish_their_tables_by_name(spark, odd_dir):
@@ -50,3 +50,11 @@ def test_silhouettes_do_not_depend_on_the_blocks_of_clusters(spark, monkeypatch)
     monkeypatch.setattr(metrics, "CLUSTER_BLOCK", 3)
     parts = metrics.silhouette(points, "cluster", "v").first()
     assert parts["points"] == whole["points"] == 201 and parts["silhouette"] == pytest.approx(whole["silhouette"], abs=1e-12)
+
+
+def test_model_parts_are_written_with_compiled_code(spark, monkeypatch):
+    limit = lambda: int(spark.conf.get(workspace.METHOD_BYTES))
+    before, during, write = limit(), [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df, name: during.append(limit()) or write(df, name))
+    flow_models._train_and_test(spark.range(3))
+    assert during == [8000] and limit() == before
