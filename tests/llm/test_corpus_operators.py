@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +22,7 @@ from flowtext.llm import (
     mixing,
     near_dedup,
     packing,
+    passages,
     personal_data,
     repetition,
     substring_dedup,
@@ -86,6 +88,12 @@ def test_known_passages_match_brute_force(spark, texts):
     assert [r["kept_text"] for r in sorted(got)] == want
 
 
+def test_runs_are_exchanged_without_unused_columns():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [b"one two three four five"] * 2})
+    packed = list(passages._pack([batch], substring_dedup._word_symbols, 4, 2, 1, earlier=True))
+    assert packed and all(p.column(c).null_count == p.num_rows for p in packed for c in ("copies", "again"))
+
+
 def test_near_copies_match_brute_force(spark, texts):
     rng = random.Random(7)
     base = [[f"w{rng.randint(0, 900)}" for _ in range(rng.randint(60, 200))] for _ in range(12)]
