@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtext.operators import cleaning
 from flowtext.plans import flow_sql, flows
+from flowtext.sources.catalog import type_records
 from tests.conftest import assert_same
 
 SQL_CHECKED_JOBS = [
@@ -140,3 +141,15 @@ def test_cleaning_computes_each_value_once(spark):
     typed = spark.range(20).select(F.lit("Worms").alias("attack_cat"), counted("id").alias("sbytes"))
     assert len(cleaning.clean_flows(typed).collect()) == 20
     assert calls.value == 20
+
+
+def test_wide_records_are_typed_by_compiled_code(spark):
+    # The JVM never compiles a method of more than 8,000 bytes.
+    width = 40
+    records = spark.range(3).select(*[F.concat(F.lit(" "), F.col("id").cast("string")).alias(f"_c{i}") for i in range(width)])
+    fields = [(i + 1, f"n{i}", "integer" if i % 2 else "float", None) for i in range(width)]
+    typed = type_records(records, spark.createDataFrame(fields, "no long, name string, type string, description string"))
+    assert [tuple(r) for r in typed.orderBy("n0").collect()] == [(i,) * width for i in range(3)]
+    report = typed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [report.apply(i)._3().maxMethodCodeSize() for i in range(report.size())]
+    assert sizes and max(sizes) <= 8000
